@@ -1,8 +1,9 @@
 """CSV datasets of clean and analysed reviews.
 
 Reviews contain quotes, commas, tabs, CR-LF and newlines, so the writer
-quotes every field and doubles inner quotes, keeps leading and trailing
-spaces, and writes dates as ``yyyy-MM-dd``; the reader honours quoted
+quotes every field that needs it and doubles inner quotes, writes a null as
+an empty unquoted field and the empty string as ``""``, keeps leading and
+trailing spaces, and writes dates as ``yyyy-MM-dd``; the reader honours quoted
 multi-line fields. Output is a directory of UTF-8 part files (one per task),
 each with its own header, written in parallel; a leading byte-order mark is
 accepted on read. Multi-line CSV cannot be split inside a file, which is one
@@ -23,7 +24,7 @@ NA_VALUES = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
 BOM = "\ufeff"
 
 _WRITE_OPTIONS = {
-    "header": "true", "quoteAll": "true", "quote": '"', "escape": '"',
+    "header": "true", "quoteAll": "false", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": '""', "encoding": "UTF-8",
 }
@@ -31,6 +32,8 @@ _READ_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false", "encoding": "UTF-8", "mode": "FAILFAST",
+    # Only an empty unquoted field is null; a quoted "" is the empty string.
+    "nullValue": "\u0000null\u0000", "emptyValue": "",
 }
 
 
