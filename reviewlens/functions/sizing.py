@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
+    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    ``bound`` is an optional cheaper table with at least as many rows as
+    ``df`` (for example the raw table before a grouping); it is counted instead.
+    """
+    return F.broadcast(df) if is_small(bound if bound is not None else df, max_rows) else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

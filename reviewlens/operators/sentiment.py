@@ -121,15 +121,17 @@ def hit_sums(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         *[F.get("up", i - k).alias(f"up{k}") for k in (1, 2, 3)],
         F.get("lw", i + 1).alias("ln1"),
     ))
-    per_review = prepared.select(
-        "_id",
+    # Per-review scalars first, so the explode below carries no arrays.
+    flagged = prepared.select(
+        "_id", "w", "lw", "up",
         ((n_up > 0) & (n_up < F.size("w"))).alias("cap_diff"),
         (F.array_position("lw", "but") - 1).alias("but_at"),
-        F.explode(ctx).alias("c"),
-    ).select("_id", "cap_diff", "but_at", "c.*")
+    )
+    per_review = flagged.select("_id", "cap_diff", "but_at", F.explode(ctx).alias("c")).select(
+        "_id", "cap_diff", "but_at", "c.*")
 
     lex = broadcast_if_small(lexicon.select(F.lower("token").alias("lt"), "valence")
-                             .groupBy("lt").agg(F.first("valence").alias("valence")))
+                             .groupBy("lt").agg(F.first("valence").alias("valence")), bound=lexicon)
     hits = per_review.join(lex, "lt", "inner")
     if boosters:
         hits = hits.where(~F.col("lt").isin(*boosters))
