@@ -7,36 +7,35 @@ and the modifier list ``(token, kind)`` with kinds ``increment``,
 
 Plan, with no Python in the hot path:
 
-1. Per review (a projection): split the raw text on white space, drop
-   one-character words, strip one punctuation mark or run from the list below
-   off either end of a word, and build one struct per word carrying its
-   position and its three previous and one next words.
-2. Explode the structs and inner-join the lexicon on the lower-cased word, so
-   only sentiment-bearing words remain; three more lookups mark which of the
-   previous words are themselves in the lexicon (those are skipped when
-   looking for boosters and negations).
-3. Compute each hit's valence from its context: all-caps emphasis, scaled
-   boosters by distance, negation (a negation word or any word containing
-   "n't"), the "never so/this" and "least" rules and "kind of".
-4. Aggregate per review, where a repeated word takes the valence of its first
-   occurrence; hits before the first "but" count half and hits after it one
-   and a half times. Then add '!' and '?' emphasis and normalise:
+1. Reviews are hash-partitioned by id once; every later step stays inside
+   those partitions, including the final join back to the reviews.
+2. Each review is split on white space and exploded to one row per word;
+   one-character words are dropped and one punctuation mark or run from the
+   list below is stripped off either end of a word (code-generated columns).
+3. One broadcast join attaches each word's lexicon valence (null when absent).
+4. A window over each review's words, in text order, gives every word its
+   three previous and one next word (``lag``/``lead``), their lexicon
+   membership, the review's all-caps mix and the position of its first "but".
+5. Each sentiment-bearing word gets its valence from that context: all-caps
+   emphasis, boosters scaled by distance, negation (a negation word or any
+   word containing "n't"), the "never so/this" and "least" rules and "kind of".
+6. Per review, a repeated word takes the valence of its first occurrence;
+   hits before the first "but" count half and hits after it one and a half
+   times. Then '!' and '?' emphasis is added and the sum is normalised:
    ``compound = s / sqrt(s*s + 15)``, kept to 4 decimals.
 
-The hit rows are repartitioned by review id once, so both aggregation steps
-and the final join run without further shuffles of the hits. Multi-word
-idioms are not part of the inputs and are not applied.
+Multi-word idioms are not part of the inputs and are not applied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import round_half_even
 from reviewlens.functions.sizing import broadcast_if_small, collect_bounded
-from reviewlens.functions.text import (ASCII_PUNCTUATION, NOT_ASCII_PUNCTUATION, count_char,
-                                       is_upper, split_white_space)
+from reviewlens.functions.text import (ASCII_PUNCTUATION, NOT_ASCII_PUNCTUATION, WHITE_SPACE, count_char,
+                                       is_upper)
 
 # Method constants: booster step, all-caps step, negation factor, normaliser.
 BOOSTER_INCREMENT = 0.293
@@ -58,20 +57,19 @@ def label_column(score: Column, pos: float = 0.05, neg: float = -0.05) -> Column
             .otherwise(F.lit("neutral")))
 
 
-def _strip_word(w: Column) -> Column:
-    lead = F.regexp_extract(w, f"^({ASCII_PUNCTUATION}+){NOT_ASCII_PUNCTUATION}{{2,}}$", 1)
-    trail = F.regexp_extract(w, f"^{NOT_ASCII_PUNCTUATION}{{2,}}({ASCII_PUNCTUATION}+)$", 1)
+_LEAD = f"^({ASCII_PUNCTUATION}+){NOT_ASCII_PUNCTUATION}{{2,}}$"
+_TRAIL = f"^{NOT_ASCII_PUNCTUATION}{{2,}}({ASCII_PUNCTUATION}+)$"
+
+
+def strip_word(w: Column) -> Column:
+    """Drop one listed punctuation mark or run from the start or end of a word."""
+    lead = F.regexp_extract(w, _LEAD, 1)
+    trail = F.regexp_extract(w, _TRAIL, 1)
     return (F.when(lead.isin(*PUNCTUATION_MARKS), F.substr(w, F.length(lead) + 1, F.length(w)))
             .when(trail.isin(*PUNCTUATION_MARKS), F.substr(w, F.lit(1), F.length(w) - F.length(trail)))
             .otherwise(w))
 
 
-def words_column(text: Column) -> Column:
-    """Words of a raw review: white-space split, len > 1, edge punctuation stripped."""
-    raw = F.filter(split_white_space(F.coalesce(text, F.lit(""))), lambda w: F.length(w) > 1)
-    return F.transform(raw, _strip_word)
-
-
 def _modifier_sets(modifiers: DataFrame) -> dict[str, list[str]]:
     rows = collect_bounded(modifiers.select(F.lower("token").alias("token"), "kind").distinct(),
                            MAX_MODIFIERS, "modifier list")
@@ -103,45 +101,41 @@ def _negated(word: Column, negations: list[str]) -> Column:
 
 def hit_sums(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
              id_col: str = "review_id", text_col: str = "review") -> DataFrame:
-    """``(_id, _s)``: the summed valence of each review that has lexicon hits."""
+    """``(_id, _s)``: the summed valence of each review that has lexicon hits.
+
+    ``df`` should already be partitioned by ``id_col`` (see ``add_sentiment``).
+    """
     mods = _modifier_sets(modifiers)
     incr, decr, negs = mods.get("increment", []), mods.get("decrement", []), mods.get("negation", [])
     boosters = sorted(set(incr) | set(decr))
 
-    words = words_column(F.col(text_col))
-    prepared = df.select(F.col(id_col).alias("_id"), words.alias("w"))
-    lw = F.transform("w", lambda x: F.lower(x))
-    up = F.transform("w", is_upper)
-    prepared = prepared.select("_id", "w", lw.alias("lw"), up.alias("up"))
-    n_up = F.size(F.filter("up", lambda x: x))
-    ctx = F.transform("w", lambda x, i: F.struct(
-        i.alias("pos"), x.alias("tok"), F.get("lw", i).alias("lt"), F.get("up", i).alias("upc"),
-        *[F.get("w", i - k).alias(f"p{k}") for k in (1, 2, 3)],
-        *[F.get("lw", i - k).alias(f"lp{k}") for k in (1, 2, 3)],
-        *[F.get("up", i - k).alias(f"up{k}") for k in (1, 2, 3)],
-        F.get("lw", i + 1).alias("ln1"),
-    ))
-    # Per-review scalars first, so the explode below carries no arrays.
-    flagged = prepared.select(
-        "_id", "w", "lw", "up",
-        ((n_up > 0) & (n_up < F.size("w"))).alias("cap_diff"),
-        (F.array_position("lw", "but") - 1).alias("but_at"),
-    )
-    per_review = flagged.select("_id", "cap_diff", "but_at", F.explode(ctx).alias("c")).select(
-        "_id", "cap_diff", "but_at", "c.*")
-
+    pieces = df.select(F.col(id_col).alias("_id"),
+                       F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), f"{WHITE_SPACE}+"))
+                       .alias("rp", "raw"))
+    words = pieces.where(F.length("raw") > 1).select("_id", "rp", strip_word(F.col("raw")).alias("tok"))
+    words = words.select("_id", "rp", "tok", F.lower("tok").alias("lt"), is_upper(F.col("tok")).alias("upc"))
     lex = broadcast_if_small(lexicon.select(F.lower("token").alias("lt"), "valence")
                              .groupBy("lt").agg(F.first("valence").alias("valence")), bound=lexicon)
-    hits = per_review.join(lex, "lt", "inner")
+    words = words.join(lex, "lt", "left")
+
+    order = Window.partitionBy("_id").orderBy("rp")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ctx = words.select(
+        "_id", "rp", "tok", "lt", "upc", "valence",
+        *[F.lag("tok", k).over(order).alias(f"p{k}") for k in (1, 2, 3)],
+        *[F.lag("lt", k).over(order).alias(f"lp{k}") for k in (1, 2, 3)],
+        *[F.lag("upc", k).over(order).alias(f"up{k}") for k in (1, 2, 3)],
+        *[F.lag(F.col("valence").isNotNull(), k).over(order).alias(f"inlex{k}") for k in (1, 2, 3)],
+        F.lead("lt", 1).over(order).alias("ln1"),
+        F.sum(F.col("upc").cast("int")).over(whole).alias("_n_up"),
+        F.count(F.lit(1)).over(whole).alias("_n_words"),
+        F.min(F.when(F.col("lt") == "but", F.col("rp"))).over(whole).alias("but_at"),
+    )
+    hits = ctx.where(F.col("valence").isNotNull())
     if boosters:
         hits = hits.where(~F.col("lt").isin(*boosters))
-    names = lex.select(F.col("lt").alias("_k"))
-    for k in (1, 2, 3):
-        hits = (hits.join(names.withColumnRenamed("_k", f"_in{k}"), F.col(f"lp{k}") == F.col(f"_in{k}"), "left")
-                .withColumn(f"inlex{k}", F.col(f"_in{k}").isNotNull()).drop(f"_in{k}"))
-    hits = hits.repartition("_id")
 
-    cap = F.col("cap_diff")
+    cap = (F.col("_n_up") > 0) & (F.col("_n_up") < F.col("_n_words"))
     v = F.col("valence")
     v = F.when(F.col("upc") & cap, F.when(v > 0, v + F.lit(CAPS_INCREMENT)).otherwise(v - F.lit(CAPS_INCREMENT))
                ).otherwise(v)
@@ -165,21 +159,22 @@ def hit_sums(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
             nv = (F.when(F.coalesce(((F.col("p3") == "never") & F.col("p2").isin(*so_this))
                                     | F.col("p1").isin(*so_this), F.lit(False)), nv * F.lit(1.25))
                   .when(_negated(F.col("p3"), negs), nv * F.lit(NEGATION_SCALAR)).otherwise(nv))
-        applies = (F.col("pos") >= k) & ~F.col(f"inlex{k}")
+        # A previous word exists (lag is not null) and is not itself in the lexicon.
+        applies = F.col(f"p{k}").isNotNull() & ~F.col(f"inlex{k}")
         hits = hits.withColumn(f"_v{k}", F.when(applies, nv).otherwise(vk))
         cur = f"_v{k}"
     vk = F.col(cur)
-    least = (F.col("lp1") == "least") & ~F.col("inlex1")
-    vk = (F.when((F.col("pos") > 1) & least,
+    least = F.coalesce((F.col("lp1") == "least") & ~F.col("inlex1"), F.lit(False))
+    vk = (F.when(F.col("p2").isNotNull() & least,
                  F.when((F.col("lp2") != "at") & (F.col("lp2") != "very"), vk * F.lit(NEGATION_SCALAR)).otherwise(vk))
-          .when((F.col("pos") > 0) & least, vk * F.lit(NEGATION_SCALAR)).otherwise(vk))
+          .when(least, vk * F.lit(NEGATION_SCALAR)).otherwise(vk))
     kind_of = (F.col("lt") == "kind") & F.coalesce(F.col("ln1") == "of", F.lit(False))
     hits = hits.withColumn("_v", F.when(kind_of, F.lit(0.0)).otherwise(vk))
-    but_w = (F.when(F.col("but_at") < 0, F.lit(1.0))
-             .when(F.col("pos") < F.col("but_at"), F.lit(0.5))
-             .when(F.col("pos") > F.col("but_at"), F.lit(1.5)).otherwise(F.lit(1.0)))
+    but_w = (F.when(F.col("but_at").isNull(), F.lit(1.0))
+             .when(F.col("rp") < F.col("but_at"), F.lit(0.5))
+             .when(F.col("rp") > F.col("but_at"), F.lit(1.5)).otherwise(F.lit(1.0)))
     per_word = hits.groupBy("_id", "tok").agg(
-        F.min_by("_v", "pos").alias("_v"), F.sum(but_w).alias("_w"))
+        F.min_by("_v", "rp").alias("_v"), F.sum(but_w).alias("_w"))
     return per_word.groupBy("_id").agg(F.sum(F.col("_v") * F.col("_w")).alias("_s"))
 
 
@@ -202,9 +197,10 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
 
     ``id_col`` must be unique. Reviews without hits score 0.0.
     """
-    sums = hit_sums(df, lexicon, modifiers, id_col, text_col).withColumnRenamed("_id", id_col)
+    parted = df.repartition(id_col)
+    sums = hit_sums(parted, lexicon, modifiers, id_col, text_col).withColumnRenamed("_id", id_col)
     score = compound_column(F.col("_s"), F.col(text_col))
-    return (df.join(sums, id_col, "left").withColumn("sentiment_score", score).drop("_s")
+    return (parted.join(sums, id_col, "left").withColumn("sentiment_score", score).drop("_s")
             .withColumn("sentiment_label", label_column(F.col("sentiment_score"))))
 
 
