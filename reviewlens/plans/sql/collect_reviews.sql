@@ -17,5 +17,5 @@ WITH r AS (
   WHERE r.country = 'et' OR (r.country = 'us' AND fb.fallback_used)
 )
 SELECT row_number() OVER (ORDER BY source_rank, app_id, part, position) AS collect_order,
-       ingest_seq, app_id, country, content, score, "at", bank, 'Google Play' AS source
+       ingest_seq, app_id, country, content, score, timezone('UTC', "at") AS "at", bank, 'Google Play' AS source
 FROM sel

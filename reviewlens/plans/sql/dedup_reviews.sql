@@ -4,4 +4,4 @@ WITH reg AS (
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY content, bank ORDER BY ingest_seq) AS rn FROM reg
 )
-SELECT ingest_seq, content, score, "at", bank FROM ranked WHERE rn = 1
+SELECT ingest_seq, content, score, timezone('UTC', "at") AS "at", bank FROM ranked WHERE rn = 1

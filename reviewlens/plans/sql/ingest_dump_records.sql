@@ -20,7 +20,7 @@ WITH d AS (
     AND (t_at IS NULL OR t_at = 'NULL' OR (t_at = 'VARCHAR' AND regexp_full_match(p->>'$.at', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') AND try_strptime(p->>'$.at', '%Y-%m-%dT%H:%M:%S') IS NOT NULL))
     AND (t_repliedAt IS NULL OR t_repliedAt = 'NULL' OR (t_repliedAt = 'VARCHAR' AND regexp_full_match(p->>'$.repliedAt', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') AND try_strptime(p->>'$.repliedAt', '%Y-%m-%dT%H:%M:%S') IS NOT NULL))
 )
-SELECT file_name, line_no, fetched_at, p->>'$.reviewId' AS review_uid, p->>'$.userName' AS user_name,
+SELECT file_name, line_no, timezone('UTC', fetched_at) AS fetched_at, p->>'$.reviewId' AS review_uid, p->>'$.userName' AS user_name,
        p->>'$.content' AS content, CAST(p->>'$.score' AS INTEGER) AS score,
        try_cast(p->>'$.thumbsUpCount' AS INTEGER) AS thumbs_up, p->>'$.reviewCreatedVersion' AS app_version,
        try_strptime(p->>'$.at', '%Y-%m-%dT%H:%M:%S') AS "at", p->>'$.replyContent' AS reply_content,

@@ -4,4 +4,4 @@ WITH c AS (
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY bank ORDER BY review_count DESC, identified_theme) AS position FROM c
 )
-SELECT bank, position, identified_theme, review_count FROM r WHERE position <= 3
+SELECT bank, CAST(position AS INT) AS position, identified_theme, review_count FROM r WHERE position <= 3
