@@ -16,8 +16,9 @@ For each bank separately (one plan for all banks, never a loop):
    vocabulary terms only.
 4. A keyword's score is the sum of its weights over the bank's documents.
 
-Occurrences are exploded once and repartitioned by (bank, document), so the
-per-document counts and norms need no further shuffle. The vocabulary has at
+Term occurrences are exploded once and shuffled by (bank, document), so the
+per-document counts and norms need no further shuffle; document frequency
+comes from the same per-term totals that pick the vocabulary. The vocabulary has at
 most ``max_features`` rows per bank and is broadcast after a size check.
 """
 
@@ -73,17 +74,16 @@ def tfidf_weights(docs: DataFrame, stops: list[str], group_col: str = "bank", do
         n_groups = docs.select(group_col).distinct().count()
     bound = max_features * n_groups
     n_docs = docs.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Terms are exploded before the one shuffle by (bank, document); the
+    # per-document counts and norms then need no further shuffle.
     occ = document_terms(docs, stops, group_col, doc_col, text_col).repartition(group_col, doc_col)
     tf = occ.groupBy(group_col, doc_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-    totals = tf.groupBy(group_col, "term").agg(F.sum("tf").alias("total_count"))
+    stats = tf.groupBy(group_col, "term").agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("_df"))
     rank = Window.partitionBy(group_col).orderBy(F.col("total_count").desc(), F.col("term").asc())
-    vocab = (totals.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= max_features)
-             .select(group_col, "term"))
-    kept = tf.join(_maybe_broadcast(vocab, bound), [group_col, "term"], "inner")
-    dfreq = kept.groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("_df"))
-    idf = dfreq.join(n_docs, group_col).select(
+    vocab = stats.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= max_features)
+    idf = vocab.join(n_docs, group_col).select(
         group_col, "term", (F.log((F.lit(1.0) + F.col("_n")) / (F.lit(1.0) + F.col("_df"))) + F.lit(1.0)).alias("idf"))
-    raw = kept.join(_maybe_broadcast(idf, bound), [group_col, "term"]).withColumn("_raw", F.col("tf") * F.col("idf"))
+    raw = tf.join(_maybe_broadcast(idf, bound), [group_col, "term"]).withColumn("_raw", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(group_col, doc_col)))
     return raw.select(group_col, doc_col, "term", (F.col("_raw") / norm).alias("weight"))
 

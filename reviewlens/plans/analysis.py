@@ -19,8 +19,14 @@ from reviewlens.session import fresh_dir
 class AnalysisResult:
     analysed: DataFrame       # the stored nine-column dataset
     path: str                 # where it was written
-    keywords: DataFrame       # top keywords per bank (lazy)
     coverage: DataFrame       # labelled share (lazy)
+    stop_words: DataFrame
+    lemmas: DataFrame
+
+    def keywords(self, top_n: int = 10) -> DataFrame:
+        """Top TF-IDF keywords per bank over the stored dataset (runs when called)."""
+        spark = self.analysed.sparkSession
+        return keywords_from(spark, self.analysed, self.stop_words, self.lemmas, top_n)
 
 
 def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
@@ -39,8 +45,7 @@ def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers
     out = scored.select(*ANALYSED_COLUMNS)
     path = out_path or fresh_dir(spark, "analysed")
     stored = materialize(spark, out, "analysed", path)
-    keywords = keywords_from(spark, stored, stop_words, lemmas)
-    return AnalysisResult(stored, path, keywords, reports.label_coverage(stored))
+    return AnalysisResult(stored, path, reports.label_coverage(stored), stop_words, lemmas)
 
 
 def analyse_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
