@@ -69,3 +69,14 @@ def test_tfidf_rows_have_unit_norm(spark, texts):
     w = tfidf.tfidf_weights(docs, ["the"])
     for r in w.groupBy("review_id").agg(F.sum(F.col("weight") ** 2).alias("n")).collect():
         assert r["n"] == pytest.approx(1.0)
+
+
+def test_clustered_keys_spread_over_buckets(spark):
+    dense = spark.range(0, 3000).select(F.col("id").alias("k"))
+    wide = spark.range(0, 6000).select((F.col("id") * 1_000_003 + 10**9).alias("k"))
+    df = dense.union(wide)
+    sizes = [r["n"] for r in ids._bucketed(df, "k", 0, 6000 * 1_000_003 + 10**9, 9000, 500)
+             .groupBy("_bucket").agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) <= 3 * 500
+    got = sorted((r["k"], r["rid"]) for r in ids.assign_dense_ids(df, "k", "rid", rows_per_bucket=500).collect())
+    assert [rid for _, rid in got] == list(range(1, 9001))
