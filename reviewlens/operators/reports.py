@@ -282,3 +282,28 @@ def preview(df: DataFrame, n: int = 5, order_col: str = "review_id", sample_char
         order_col, "bank", "rating", "sentiment_label",
         F.when(first, F.substring("review", 1, sample_chars)).alias("sample"),
     ).orderBy(order_col)
+
+
+def monthly_mean_rating(df: DataFrame) -> DataFrame:
+    """Mean star rating and review count per (yyyy-MM, bank) over dated rows."""
+    dated = df.where(F.col("date").isNotNull() & F.col("bank").isNotNull())
+    out = dated.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "bank").agg(
+        F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("review_count"))
+    return out.orderBy("month", "bank")
+
+
+def reply_rate(registered: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per bank: reviews, how many got a reply, the reply share and the median reply delay.
+
+    The delay (hours from posting to reply, replies with both times only) is
+    an approximate median: a bounded sketch per bank, merged map-side, so a
+    bank with a large share of the rows never collects its delays in one task.
+    """
+    replied = F.col("reply_content").isNotNull()
+    delay = F.when(replied & F.col("at").isNotNull() & F.col("replied_at").isNotNull(),
+                   (F.unix_micros("replied_at") - F.unix_micros("at")) / F.lit(3_600_000_000.0))
+    out = registered.groupBy("bank").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(replied).alias("replied"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("median_reply_hours"))
+    return out.select("bank", "reviews", "replied", percent("replied", "reviews").alias("reply_pct"),
+                      "median_reply_hours").orderBy("bank")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import reports
+from reviewlens.operators.cleaning import registered_rows
 from reviewlens.plans.common import load
 from reviewlens.plans.text import tfidf_keywords_raw_from
 from reviewlens.session import fresh_dir
@@ -122,6 +123,18 @@ def bank_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bank_summary(analysed(spark, tables_dir))
 
 
+def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean star rating per month and bank, beside the sentiment trend."""
+    return reports.monthly_mean_rating(analysed(spark, tables_dir))
+
+
+def reply_rate_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of store reviews with a bank reply and the median reply delay, per bank."""
+    rows = registered_rows(load(spark, tables_dir, "store_dump"), load(spark, tables_dir, "apps"),
+                           ("ingest_seq", "at", "reply_content", "replied_at", "bank"))
+    return reports.reply_rate(rows)
+
+
 def busiest_bank(df: DataFrame) -> str | None:
     """The bank with the most rows (ties by name): one small aggregate."""
     row = reports.bank_counts(df).first()

@@ -222,3 +222,15 @@ def test_upsert_is_idempotent(spark):
     assert [(r["bank_id"], r["bank_name"], r["app_name"]) for r in first] == [(6, "A", "a1")]
     both = banks.unionByName(wh.banks_to_insert(banks, apps))
     assert wh.banks_to_insert(both, apps).count() == 0
+
+
+def test_reply_rate(spark):
+    base = ts(2024, 1, 1)
+    rows = [("A", base, "thanks", base + dt.timedelta(hours=h)) for h in (1, 2, 3, 10, 20)]
+    rows += [("A", base, None, None), ("B", None, "hi", base), ("B", base, None, None)]
+    df = spark.createDataFrame(rows, "bank string, at timestamp, reply_content string, replied_at timestamp")
+    got = {r["bank"]: r for r in reports.reply_rate(df).collect()}
+    assert (got["A"]["reviews"], got["A"]["replied"]) == (6, 5)
+    assert got["A"]["reply_pct"] == pytest.approx(500 / 6)
+    assert got["A"]["median_reply_hours"] == pytest.approx(3.0)
+    assert got["B"]["replied"] == 1 and got["B"]["median_reply_hours"] is None
