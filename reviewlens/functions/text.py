@@ -3,7 +3,7 @@
 Java's regular-expression ``\\s`` is ASCII-only, and its Unicode mode lacks
 the four information separators U+001C..U+001F that Python counts as white
 space. The explicit class below is Python's ``str.isspace`` set, so splitting
-and cleaning agree with the reference text rules on every tested space.
+and cleaning treat every kind of space the way Python's string methods do.
 """
 
 from __future__ import annotations
