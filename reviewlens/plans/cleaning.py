@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import cleaning
 from reviewlens.operators.ids import assign_dense_ids
 from reviewlens.plans.common import load
+from reviewlens.sources import csv_io
 
 
 def registered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,3 +41,21 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ids 1..N over the store dump in ingest_seq order."""
     dump = load(spark, tables_dir, "store_dump").select("ingest_seq")
     return assign_dense_ids(dump, "ingest_seq", "review_id")
+
+
+@dataclass
+class CleanResult:
+    clean: DataFrame   # the clean dataset as written, read back
+    audit: DataFrame   # rows in, duplicates removed, missing texts/ratings, rows out
+    path: str
+
+
+def run_clean_stage(spark: SparkSession, store_dump: DataFrame, apps: DataFrame, out_path: str) -> CleanResult:
+    """Clean the store records of registered apps and write the clean CSV dataset.
+
+    Whatever is at ``out_path`` is replaced; the audit counts are computed
+    from the same registered rows.
+    """
+    rows = cleaning.registered_rows(store_dump, apps)
+    csv_io.write_clean_csv(cleaning.clean_reviews(rows), out_path)
+    return CleanResult(csv_io.read_dataset(spark, out_path), cleaning.cleaning_audit(rows), out_path)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.session import fresh_dir
-from reviewlens.sources.tables import read_table
+from reviewlens.sources.tables import read_store_records, read_table, table_path
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``tables_dir``; store records use their declared schema."""
+    if name == "store_dump":
+        return read_store_records(spark, table_path(tables_dir, name))
     return read_table(spark, tables_dir, name)
 
 

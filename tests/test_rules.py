@@ -234,3 +234,17 @@ def test_reply_rate(spark):
     assert got["A"]["reply_pct"] == pytest.approx(500 / 6)
     assert got["A"]["median_reply_hours"] == pytest.approx(3.0)
     assert got["B"]["replied"] == 1 and got["B"]["median_reply_hours"] is None
+
+
+def test_clean_stage_writes_and_audits(spark, small_dir):
+    from reviewlens.plans import cleaning as cleaning_plans
+    from reviewlens.plans.common import load
+    from reviewlens.session import fresh_dir
+    out = fresh_dir(spark, "clean-stage")
+    dump, apps = load(spark, small_dir, "store_dump"), load(spark, small_dir, "apps")
+    n = cleaning_plans.clean_reviews(spark, small_dir).count()
+    first = cleaning_plans.run_clean_stage(spark, dump, apps, out)
+    assert first.clean.count() == n
+    second = cleaning_plans.run_clean_stage(spark, dump, apps, out)
+    assert second.clean.count() == n
+    assert second.audit.first()["rows_after"] == n
