@@ -23,6 +23,9 @@ PAYLOAD_SCHEMA = (
     "lang string, country string, _corrupt string"
 )
 KEYS = ("file_name", "line_no")
+# Strict JSON: no single-quoted strings, NaN/Infinity literals or leading zeros.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+                "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
 
 
 def _parse_ts(c: Column) -> Column:
@@ -41,7 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         *KEYS, "fetched_at", "payload",
         F.json_object_keys(text).isNotNull().alias("_object"),
-        F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+        F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
         .alias("r"),
     )
     r = F.col("r")

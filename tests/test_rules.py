@@ -248,3 +248,24 @@ def test_clean_stage_writes_and_audits(spark, small_dir):
     second = cleaning_plans.run_clean_stage(spark, dump, apps, out)
     assert second.clean.count() == n
     assert second.audit.first()["rows_after"] == n
+
+
+def test_dump_line_acceptance(spark):
+    from reviewlens.sources import dump_json
+    # Made-up dump lines for the test: bad quoting, non-numeric and leading-zero
+    # scores, a byte-order mark, an impossible date, epoch-millisecond times,
+    # a score sent as a string, a truncated line and non-object lines.
+    lines = [
+        "{'reviewId':'a'}", '{"reviewId":"b","score":NaN}', '{"reviewId":"c","score":05}',
+        '\ufeff{"reviewId":"d","score":4,"at":"2024-01-02T03:04:05","criteria":[1]}',
+        '{"reviewId":"e","at":"2024-02-30T00:00:00"}', '{"reviewId":"f","at":1704164645000}',
+        '{"reviewId":"g","score":"5"}', '{"reviewId":"h","sco', "null", "[]", "", "<html>error</html>",
+        '{"reviewId":"i","content":"caf\\u00e9 \\"ok\\"","score":null,"repliedAt":null}',
+    ]
+    df = spark.createDataFrame([("f", i, None, x) for i, x in enumerate(lines)],
+                               "file_name string, line_no long, fetched_at timestamp, payload string")
+    got = {r["review_uid"]: r for r in dump_json.accepted_records(dump_json.parse_lines(df)).collect()}
+    assert set(got) == {"d", "i"}
+    assert got["d"]["score"] == 4 and got["d"]["at"] == dt.datetime(2024, 1, 2, 3, 4, 5)
+    assert got["i"]["content"] == 'café "ok"' and got["i"]["score"] is None
+    assert dump_json.quarantined_lines(dump_json.parse_lines(df)).count() == len(lines) - 2
