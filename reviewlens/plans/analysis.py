@@ -40,7 +40,9 @@ def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers
     """
     rows = clean.dropna(subset=["review", "rating"])
     with_ids = assign_dense_ids(rows, order_col, "review_id")
-    themed = themes.assign_theme(with_ids, taxonomy, preset)
+    # Store the numbered, themed rows once: sentiment reads them in two
+    # branches, which would otherwise each redo the id window's shuffle.
+    themed = materialize(spark, themes.assign_theme(with_ids, taxonomy, preset), "themed")
     scored = sentiment.add_sentiment(themed, lexicon, modifiers)
     out = scored.select(*ANALYSED_COLUMNS)
     path = out_path or fresh_dir(spark, "analysed")
