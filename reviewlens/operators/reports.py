@@ -307,3 +307,14 @@ def reply_rate(registered: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx(delay, 0.5, accuracy).alias("median_reply_hours"))
     return out.select("bank", "reviews", "replied", percent("replied", "reviews").alias("reply_pct"),
                       "median_reply_hours").orderBy("bank")
+
+
+def monthly_theme_share(df: DataFrame) -> DataFrame:
+    """Per (yyyy-MM, bank, theme): review count and its share of the bank's dated reviews that month."""
+    dated = df.where(F.col("date").isNotNull() & F.col("bank").isNotNull() & F.col("identified_theme").isNotNull())
+    counts = dated.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "bank", "identified_theme").agg(
+        F.count(F.lit(1)).alias("review_count"))
+    # One window row per (month, bank, theme): a small aggregate table.
+    share = percent(F.col("review_count"), F.sum("review_count").over(Window.partitionBy("month", "bank")))
+    return counts.select("month", "bank", "identified_theme", "review_count", share.alias("share_pct")).orderBy(
+        "month", "bank", "identified_theme")

@@ -128,6 +128,11 @@ def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_mean_rating(analysed(spark, tables_dir))
 
 
+def theme_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of each theme within each bank's dated reviews."""
+    return reports.monthly_theme_share(analysed(spark, tables_dir))
+
+
 def reply_rate_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of store reviews with a bank reply and the median reply delay, per bank."""
     rows = registered_rows(load(spark, tables_dir, "store_dump"), load(spark, tables_dir, "apps"),
