@@ -192,12 +192,14 @@ def compound_column(summed: Column, text: Column) -> Column:
 
 
 def add_sentiment(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                  id_col: str = "review_id", text_col: str = "review") -> DataFrame:
+                  id_col: str = "review_id", text_col: str = "review", partitioned: bool = False) -> DataFrame:
     """``df`` with ``sentiment_score`` and ``sentiment_label`` added.
 
-    ``id_col`` must be unique. Reviews without hits score 0.0.
+    ``id_col`` must be unique. Reviews without hits score 0.0. Pass
+    ``partitioned=True`` when ``df`` is already hash-partitioned by ``id_col``
+    (for example a table bucketed by it) to skip the repartition.
     """
-    parted = df.repartition(id_col)
+    parted = df if partitioned else df.repartition(id_col)
     sums = hit_sums(parted, lexicon, modifiers, id_col, text_col).withColumnRenamed("_id", id_col)
     score = compound_column(F.col("_s"), F.col(text_col))
     return (parted.join(sums, id_col, "left").withColumn("sentiment_score", score).drop("_s")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import reports, sentiment, themes
 from reviewlens.operators.ids import assign_dense_ids
 from reviewlens.plans import cleaning as cleaning_plans
-from reviewlens.plans.common import load, materialize
+from reviewlens.plans.common import bucketed_table, load, materialize
 from reviewlens.plans.text import keywords_from
 from reviewlens.schemas import ANALYSED_COLUMNS
 from reviewlens.session import fresh_dir
@@ -40,13 +40,16 @@ def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers
     """
     rows = clean.dropna(subset=["review", "rating"])
     with_ids = assign_dense_ids(rows, order_col, "review_id")
-    # Store the numbered, themed rows once: sentiment reads them in two
-    # branches, which would otherwise each redo the id window's shuffle.
-    themed = materialize(spark, themes.assign_theme(with_ids, taxonomy, preset), "themed")
-    scored = sentiment.add_sentiment(themed, lexicon, modifiers)
+    # Store the numbered, themed rows once, bucketed by id: sentiment reads
+    # them in two branches (words and the join back), both without a shuffle.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table, themed = bucketed_table(spark, themes.assign_theme(with_ids, taxonomy, preset), "review_id",
+                                   buckets, "themed")
+    scored = sentiment.add_sentiment(themed, lexicon, modifiers, partitioned=True)
     out = scored.select(*ANALYSED_COLUMNS)
     path = out_path or fresh_dir(spark, "analysed")
     stored = materialize(spark, out, "analysed", path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
     return AnalysisResult(stored, path, reports.label_coverage(stored), stop_words, lemmas)
 
 

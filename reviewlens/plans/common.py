@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.session import fresh_dir
@@ -25,3 +27,17 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None
     target = path or fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def bucketed_table(spark: SparkSession, df: DataFrame, key: str, buckets: int, name: str) -> tuple[str, DataFrame]:
+    """Store ``df`` as a table bucketed by ``key`` in the shared work folder.
+
+    Rows are hash-partitioned by ``key`` first, so each task writes one bucket
+    file. Later joins and aggregations on ``key`` read the buckets in place
+    instead of shuffling. Returns the table name (an external table: dropping
+    it removes only the catalog entry) and the table.
+    """
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key)
+     .option("path", fresh_dir(spark, name)).saveAsTable(table))
+    return table, spark.table(table)
