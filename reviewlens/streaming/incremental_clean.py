@@ -11,7 +11,10 @@ exactly-once file sink, so a stop and restart at any point gives the same
 final rows with no repeats or losses.
 
 The per-key step is a small pandas function over the rows of one key in one
-batch; all parsing, joining and date work stays in Spark expressions.
+batch; all parsing, joining and date work stays in Spark expressions. All
+rows of one key within a micro-batch are handled by one task, but the
+function walks them in Arrow chunks and keeps only the lowest sequence seen,
+so its memory stays bounded however popular the text is.
 """
 
 from __future__ import annotations
