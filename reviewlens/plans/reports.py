@@ -170,6 +170,8 @@ def report_tables(df: DataFrame) -> dict[str, DataFrame]:
         "theme_by_bank": reports.zero_filled_counts(df, "bank", "identified_theme"),
         "theme_frequency": reports.theme_frequency(df),
         "monthly_sentiment": reports.monthly_mean_score(df),
+        "monthly_rating_trend": reports.monthly_mean_rating(df),
+        "theme_trend": reports.monthly_theme_share(df),
         "bank_insights": reports.bank_insights(df),
         "bank_summary": reports.bank_summary(df),
     }
