@@ -182,17 +182,22 @@ def insights_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write every report table (plus raw-text keywords) and return a manifest.
 
     The manifest has one row per report: its name, where it was written and
-    its row count. The analysed table is read once per report from Parquet.
+    its row count.
     """
-    df = analysed(spark, tables_dir)
+    # The report tables all read the same analysed table: keep it cached while
+    # they are written (lost blocks are recomputed from the Parquet scan).
+    df = analysed(spark, tables_dir).persist()
     target = out_dir or fresh_dir(spark, "insights")
     tables = report_tables(df)
     stops = stop_words if stop_words is not None else load(spark, tables_dir, "stop_words")
     tables["tfidf_keywords_raw"] = tfidf_keywords_raw_from(df, stops)
     manifest = []
-    for name, table in tables.items():
-        path = os.path.join(target, name)
-        table.write.mode("errorifexists").parquet(path)
-        manifest.append((name, path, spark.read.parquet(path).count()))
+    try:
+        for name, table in tables.items():
+            path = os.path.join(target, name)
+            table.write.mode("errorifexists").parquet(path)
+            manifest.append((name, path, spark.read.parquet(path).count()))
+    finally:
+        df.unpersist()
     return spark.createDataFrame(manifest, "report string, path string, n_rows bigint").select(
         "report", "path", F.col("n_rows"))
