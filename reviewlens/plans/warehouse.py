@@ -45,11 +45,15 @@ def verification_checks(store: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def append_reviews(store: Warehouse, analysed: DataFrame, fail_on_violation: bool = False) -> LoadResult:
-    """Append prepared fact rows with ids after the stored maximum."""
+def append_reviews(store: Warehouse, analysed: DataFrame, fail_on_violation: bool = False,
+                   stored_max: int | None = None) -> LoadResult:
+    """Append prepared fact rows with ids after the stored maximum.
+
+    ``stored_max`` skips the lookup of the largest stored id when the caller
+    knows it (0 right after the table was recreated).
+    """
     banks = store.read("banks")
-    current = store.read("reviews")
-    m = current.agg(F.max("review_id")).first()[0] or 0
+    m = stored_max if stored_max is not None else (store.read("reviews").agg(F.max("review_id")).first()[0] or 0)
     facts = wh.renumber_facts(wh.prepare_fact_rows(analysed, banks), start=int(m) + 1)
     if fail_on_violation:
         bad = wh.check_constraints(banks, facts).limit(1).collect()
@@ -66,7 +70,7 @@ def rebuild(store: Warehouse, apps: DataFrame, analysed: DataFrame) -> LoadResul
     store.recreate("reviews")
     store.recreate("banks")
     store.append("banks", wh.new_banks(apps))
-    return append_reviews(store, analysed)
+    return append_reviews(store, analysed, stored_max=0)
 
 
 def read_review_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
