@@ -55,3 +55,36 @@ def test_monthly_sentiment_updates_old_months(spark, stop_after_first):
     assert set(got) == {("2024-01", "A"), ("2024-02", "A"), ("2024-02", "B"), ("2019-03", "B")}
     assert got[("2024-01", "A")] == (pytest.approx(0.3), 2)
     assert got[("2019-03", "B")] == (pytest.approx(-1.0), 1)
+
+
+def test_incremental_clean_keeps_first_record_across_batches(spark):
+    from reviewlens.schemas import STORE_RECORD_SCHEMA
+    from reviewlens.streaming.incremental_clean import start_incremental_clean
+    root = tempfile.mkdtemp(prefix="stream-clean-")
+    at = dt.datetime(2024, 5, 6, 23, 30, tzinfo=dt.timezone.utc)
+
+    def rec(seq, app, content, score):
+        return (seq, app, "en", "et", f"u{seq}", None, content, score, 0, None, at, None, None, at)
+
+    batches = [
+        [rec(1, "a1", "good", 5), rec(2, "a1", "slow", None), rec(3, "zz", "good", 4)],
+        [rec(4, "a1", "good", 1), rec(5, "a1", "slow", 2), rec(6, "a2", "good", 3), rec(7, "a1", None, 3)],
+        [rec(8, "a1", "Good", 4), rec(9, "a2", "good", 2)],
+    ]
+    base = time.time() - 100
+    for i, rows in enumerate(batches):
+        out = os.path.join(root, f"staging{i}")
+        spark.createDataFrame(rows, STORE_RECORD_SCHEMA).coalesce(1).write.parquet(out)
+        for name in os.listdir(out):
+            if name.endswith(".parquet"):
+                target = os.path.join(root, "landing", f"chunk{i:03d}.parquet")
+                os.makedirs(os.path.dirname(target), exist_ok=True)
+                os.rename(os.path.join(out, name), target)
+                os.utime(target, (base + i, base + i))
+    apps = spark.createDataFrame([("a1", "A", 1), ("a2", "B", 2)], "app_id string, bank string, source_rank int")
+    sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
+    q = start_incremental_clean(spark, os.path.join(root, "landing"), apps, sink, ckpt, 1, available_now=True)
+    q.awaitTermination()
+    got = sorted((r["ingest_seq"], r["review"], r["rating"], r["bank"], r["date"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, "good", 5, "A", dt.date(2024, 5, 6)), (6, "good", 3, "B", dt.date(2024, 5, 6)),
+                   (8, "Good", 4, "A", dt.date(2024, 5, 6))]
