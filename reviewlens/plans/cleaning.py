@@ -13,6 +13,7 @@ from reviewlens.sources import csv_io
 
 
 def registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store records of registered apps with their bank (the input of cleaning)."""
     return cleaning.registered_rows(load(spark, tables_dir, "store_dump"), load(spark, tables_dir, "apps"))
 
 

@@ -11,7 +11,8 @@ from reviewlens.sources import csv_io
 
 
 def write_clean_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the clean review table as CSV (twice, to show the replace) and read it back."""
+    """Write the clean review table as CSV and read it back; the dataset is written
+    twice, so the rows returned are what a rerun over an existing dataset leaves."""
     clean = cleaning_plans.clean_reviews(spark, tables_dir)
     target = path or fresh_dir(spark, "clean-csv")
     csv_io.write_clean_csv(clean, target)
@@ -20,7 +21,7 @@ def write_clean_csv(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 
 def write_analysis_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the nine analysed columns as CSV and read them back."""
+    """Write the nine analysed columns as CSV and read them back (written twice, as above)."""
     analysed = load(spark, tables_dir, "analysed_reviews")
     target = path or fresh_dir(spark, "analysis-csv")
     csv_io.write_analysis_csv(analysed, target)

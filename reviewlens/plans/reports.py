@@ -19,6 +19,7 @@ from reviewlens.session import fresh_dir
 
 
 def analysed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysed review table of ``tables_dir``."""
     return load(spark, tables_dir, "analysed_reviews")
 
 

@@ -115,14 +115,17 @@ def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verify_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored reviews per stored bank, zero for banks without reviews, largest first."""
     return wh.verify_review_counts(load(spark, tables_dir, "banks"), load(spark, tables_dir, "reviews"))
 
 
 def verify_avg_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mean stored rating per stored bank to 2 places, nulls first, highest first."""
     return wh.verify_avg_rating(load(spark, tables_dir, "banks"), load(spark, tables_dir, "reviews"))
 
 
 def verify_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of review text, rating and sentiment label in the stored review table."""
     return wh.verify_nulls(load(spark, tables_dir, "reviews"))
 
 
