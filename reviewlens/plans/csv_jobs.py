@@ -21,7 +21,8 @@ def write_clean_csv(spark: SparkSession, tables_dir: str, path: str | None = Non
 
 
 def write_analysis_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the nine analysed columns as CSV and read them back; written twice, so the rows returned are what a rerun leaves."""
+    """Write the nine analysed columns as CSV and read them back; written twice, so the
+    rows returned are what a rerun leaves."""
     analysed = load(spark, tables_dir, "analysed_reviews")
     target = path or fresh_dir(spark, "analysis-csv")
     csv_io.write_analysis_csv(analysed, target)
