@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.licenses import NOTICES, scan_licenses
 from reviewlens.llm.near_duplicates import near_duplicates
+from reviewlens.llm.nearest_vectors import nearest_vectors
 from reviewlens.llm.packing import pack
 from reviewlens.llm.personal_data import KINDS, find_personal_data
 from reviewlens.llm.phrase_index import contamination
+from reviewlens.llm.shared_passages import shared_passages
 from reviewlens.llm.toxicity import SeverityModel, fit_severity, severity
+from reviewlens.llm.wordpiece_counts import token_counts
 from reviewlens.sources.tables import read_table
 
 
@@ -77,3 +81,31 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
     """
     return pack(read_table(spark, tables_dir, "documents"), tokenizer_json()).drop("ids")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or with small edits.
+
+    Columns ``doc_id, start_word, end_word, other_id, other_start, other_end, alike``.
+    """
+    return shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one, among all others.
+
+    Columns ``query_id, rank, vec_id, score``.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greedy word-piece tokens of every document: ``doc_id, n_words, n_tokens``."""
+    return token_counts(read_table(spark, tables_dir, "documents"), tokenizer_json())
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document: ``doc_id, license_id, matched, place``."""
+    templates = spark.createDataFrame(NOTICES, "license_id string, text string")
+    return scan_licenses(read_table(spark, tables_dir, "documents"), templates)
