@@ -85,7 +85,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, max_rows: int = 20_000, max
     chosen = (grades.where("grade is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     graded = materialize(docs.sparkSession, _word_sets(
-        docs.select("doc_id", "text").join(chosen, "doc_id"), "grade"), "graded-words")
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "grade"), "graded-words")
     seen = dict(graded.groupBy("grade").count().collect())
     total, positive = sum(seen.values()), sum(n for grade, n in seen.items() if grade > 0)
     if not 0 < positive < total:
