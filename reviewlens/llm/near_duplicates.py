@@ -25,7 +25,7 @@ from reviewlens.llm.components import connected_components
 from reviewlens.llm.words import NON_SPACE, mix, scan, shingles, slices
 from reviewlens.plans.common import materialize
 
-BANDS, ROWS = 40, 5
+BANDS, ROWS = 48, 5
 _ELEMENTS = 1 << 17
 
 
@@ -132,6 +132,11 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
             .select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}"))
 
 
+def _often(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs ``(a, b)`` that met in three buckets or more."""
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("times")).where("times > 2").select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Group the documents whose shingle sets are at least ``percent`` per cent alike.
@@ -144,11 +149,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     Documents with one and the same set are linked by its digest and stand in
     for each other, so thousands of copies cost one candidate. Two documents
-    80 per cent alike share none of 40 bands of 5 places with a probability
-    near 1e-7. Within a band's bucket, members are first compared with its
-    smallest and its largest member only; what then still lies in different
-    groups is compared pair by pair, so no link within a bucket is lost and a
-    large group does not produce all its pairs.
+    are compared when they share three of 48 bands of 5 places, which pairs 80
+    per cent alike miss with a probability near 1e-6, and when their set sizes
+    allow the similarity. The centre of a band's bucket is the member that
+    meets most others over all its buckets. Each document is first compared
+    with the centre it shares most buckets with; what then still lies in
+    different groups is compared pair by pair, so no link is lost and a large
+    group does not produce all its pairs.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -157,26 +164,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     same = whole.groupBy("content").agg(F.min("doc_id").alias("first"))
     stands = whole.select("doc_id", "content").join(same, "content").select("doc_id", "first")
     keys = (whole.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-            .select("doc_id", F.explode("bands").alias("key")))
-    buckets = (keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .where("low != high"))
-    members = materialize(spark, keys.join(buckets, "key"), "buckets")
-    stars = members.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    stars = materialize(spark, stars.where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+            .select("doc_id", "n_shingles", F.explode("bands").alias("key")))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(spark, keys.join(shared, "key"), "buckets")
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = (members.join(met, "doc_id").groupBy("key")
+               .agg(F.max(F.struct("met", "doc_id", "n_shingles")).alias("c"))
+               .select("key", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("size")))
+    alike = "100 * least({0}, {1}) >= " + str(percent) + " * greatest({0}, {1})"
+    stars = (members.join(centres, "key").where("doc_id != centre").where(alike.format("n_shingles", "size"))
+             .groupBy("doc_id", "centre").agg(F.count("*").alias("times")).where("times > 2")
+             .groupBy("doc_id").agg(F.max(F.struct("times", "centre")).alias("best")))
+    stars = materialize(spark, stars.select(F.least("doc_id", "best.centre").alias("a"),
+                                            F.greatest("doc_id", "best.centre").alias("b")).distinct(), "pairs")
     links = materialize(spark, _confirmed(docs, stars, shingle_words, percent), "confirmed")
     groups = connected_components(spark, links)
 
-    placed = members.select("key", "doc_id").join(
+    placed = members.select("key", "doc_id", "n_shingles").join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     open_ = materialize(spark, placed.join(split, "key", "left_semi"), "open-buckets")
-    rest = (open_.select("key", F.col("doc_id").alias("a"), F.col("component").alias("x"))
-            .join(open_.select("key", F.col("doc_id").alias("b"), F.col("component").alias("y")), "key")
-            .where("a < b and x != y").select("a", "b").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    rest = materialize(spark, rest, "pairs")
+    left, right = (open_.select("key", F.col("doc_id").alias(i), F.col("n_shingles").alias(f"n_{i}"),
+                                F.col("component").alias(f"of_{i}")) for i in "ab")
+    rest = left.join(right, "key").where("a < b and of_a != of_b").where(alike.format("n_a", "n_b"))
+    rest = materialize(spark, _often(rest).join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         more = materialize(spark, _confirmed(docs, rest, shingle_words, percent), "confirmed")
         if not more.isEmpty():
