@@ -40,12 +40,13 @@ def dedup_first(df: DataFrame, keys=DEDUP_KEYS, order_col: str = "ingest_seq",
     With ``with_group_size`` a ``_group_rows`` column counts the group's rows.
     """
     cols = df.columns
-    aggs = [F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_first")]
+    aggs = [F.min(c) if c == order_col else F.min_by(c, order_col) for c in cols if c not in keys]
+    aggs = [a.alias(c) for a, c in zip(aggs, [c for c in cols if c not in keys])]
     if with_group_size:
         aggs.append(F.count(F.lit(1)).alias("_group_rows"))
     out = df.groupBy(*keys).agg(*aggs)
     extra = ["_group_rows"] if with_group_size else []
-    return out.select("_first.*", *extra)
+    return out.select(*cols, *extra)
 
 
 def drop_incomplete(df: DataFrame, cols=("content", "score")) -> DataFrame:

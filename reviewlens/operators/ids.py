@@ -56,6 +56,8 @@ def assign_dense_ids(df: DataFrame, order_col: str, id_col: str = "review_id",
         return df.withColumn(id_col, F.lit(None).cast("bigint"))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     keyed = _bucketed(df, order_col, lo, hi, n, rows_per_bucket)
+    # Null keys come first, as in any ascending order.
+    keyed = keyed.withColumn("_bucket", F.coalesce("_bucket", F.lit(-1)))
     offsets = (
         keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
         # The count table has about n / rows_per_bucket rows, so one ordered pass is cheap.

@@ -2,9 +2,8 @@
 
 All are grouped or global aggregates with partial (map-side) aggregation, so
 a bank holding a third of the rows is reduced before the shuffle. Crosstabs
-are returned in long form; zero-filling uses ``pivot`` (which needs the
-distinct column values, bounded by ``spark.sql.pivotMaxValues``) followed by
-``unpivot``, never a cross join. Ties are broken by name so every ordering is
+are returned in long form; missing cells are filled from the list of distinct
+values, which stay data and never become column names. Ties are broken by name so every ordering is
 deterministic.
 """
 
@@ -18,23 +17,17 @@ from reviewlens.functions.columns import percent, round_half_even
 LABEL_ORDER = ("positive", "neutral", "negative")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def zero_filled_counts(df: DataFrame, row_key: str, col_key: str, count_name: str = "review_count") -> DataFrame:
     """Long-form ``row_key`` x ``col_key`` counts over the distinct values of each.
 
     Rows with a null in either key are ignored; missing cells count 0.
     """
-    base = df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
-    wide = base.groupBy(row_key).pivot(col_key).count()
-    values = [c for c in wide.columns if c != row_key]
-    if not values:
-        return base.select(F.col(row_key), F.col(col_key), F.lit(0).cast("bigint").alias(count_name)).limit(0)
-    wide = wide.na.fill(0, subset=values)
-    long = wide.unpivot([row_key], [F.col(_quoted(v)) for v in values], col_key, count_name)
-    return long.select(row_key, col_key, F.col(count_name).cast("bigint").alias(count_name))
+    counts = (df.where(F.col(row_key).isNotNull() & F.col(col_key).isNotNull())
+              .groupBy(row_key, col_key).agg(F.count("*").alias("_n")))
+    values = counts.agg(F.collect_set(col_key).alias("_values"))
+    cells = counts.groupBy(row_key).agg(F.map_from_entries(F.collect_list(F.struct(col_key, "_n"))).alias("_cells"))
+    filled = cells.join(F.broadcast(values)).select(row_key, "_cells", F.explode("_values").alias(col_key))
+    return filled.select(row_key, col_key, F.coalesce(F.col("_cells")[F.col(col_key)], F.lit(0)).cast("bigint").alias(count_name))
 
 
 def ordered(df: DataFrame, metric: str, key: str) -> DataFrame:

@@ -144,8 +144,9 @@ def verify_review_counts(banks: DataFrame, reviews: DataFrame) -> DataFrame:
 def verify_avg_rating(banks: DataFrame, reviews: DataFrame) -> DataFrame:
     """Exact mean rating per stored bank, rounded to 2 places with halves away from zero."""
     sums = reviews.where(F.col("bank_id").isNotNull()).groupBy("bank_id").agg(
-        F.sum(F.col("rating").cast("decimal(20,0)")).alias("_s"), F.count("rating").alias("_c"))
-    avg = F.when(F.col("_c") > 0, F.round(F.col("_s") / F.col("_c").cast("decimal(20,0)"), 2))
+        F.sum("rating").alias("_s"), F.count("rating").alias("_c"))
+    # In whole hundredths, so the mean is rounded once however many ratings there are.
+    avg = F.when(F.col("_c") > 0, F.expr("cast(sign(_s) as bigint) * ((200 * abs(_s) + _c) div (2 * _c)) * 0.01BD"))
     out = banks.join(sums, "bank_id", "left").select("bank_name", avg.cast("decimal(38,2)").alias("avg_rating"))
     return out.orderBy(F.col("avg_rating").desc_nulls_first(), F.col("bank_name"))
 

@@ -45,11 +45,12 @@ def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table, themed = bucketed_table(spark, themes.assign_theme(with_ids, taxonomy, preset), "review_id",
                                    buckets, "themed")
-    scored = sentiment.add_sentiment(themed, lexicon, modifiers, partitioned=True)
-    out = scored.select(*ANALYSED_COLUMNS)
     path = out_path or fresh_dir(spark, "analysed")
-    stored = materialize(spark, out, "analysed", path)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    try:
+        scored = sentiment.add_sentiment(themed, lexicon, modifiers, partitioned=True)
+        stored = materialize(spark, scored.select(*ANALYSED_COLUMNS), "analysed", path)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     return AnalysisResult(stored, path, reports.label_coverage(stored), stop_words, lemmas)
 
 

@@ -43,7 +43,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("payload"), r"^\uFEFF", "")
     parsed = lines.select(
         *KEYS, "fetched_at", "payload",
-        F.json_object_keys(text).isNotNull().alias("_object"),
+        # Inside an array with one more element, a line with anything after its object has no or another length.
+        (F.json_object_keys(text).isNotNull()
+         & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)).alias("_object"),
         F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
         .alias("r"),
     )

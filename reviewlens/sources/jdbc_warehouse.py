@@ -13,6 +13,8 @@ Column names are created quoted in lower case, as Spark's JDBC writer does.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,10 @@ COLUMN_TYPES = {
 }
 SPLIT_COLUMNS = {"banks": "bank_id", "reviews": "review_id"}
 
+# How databases say that a table is absent; any other error is passed on.
+MISSING_TABLE = re.compile(
+    r"does not exist|doesn't exist|not found|no such table|invalid object name|ORA-00942", re.IGNORECASE)
+
 
 class JdbcWarehouse:
     """Bank and review tables in a JDBC database."""
@@ -50,8 +56,10 @@ class JdbcWarehouse:
             self.spark.read.jdbc(self.url, f"(SELECT * FROM {self._table(name)} WHERE 1 = 0) t",
                                  properties=self.properties).schema
             return True
-        except Exception:
-            return False
+        except Exception as error:
+            if MISSING_TABLE.search(str(error)):
+                return False
+            raise
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
@@ -79,10 +87,9 @@ class JdbcWarehouse:
             self.recreate(name)
 
     def append(self, name: str, df: DataFrame) -> None:
-        if not self.exists(name):
-            self.recreate(name)
+        """Insert rows; an absent table is created, a stored one is never replaced."""
         cols = [f.name for f in self.schema(name).fields]
-        props = {**self.properties, "batchsize": str(self.batch_size)}
+        props = {**self.properties, "batchsize": str(self.batch_size), "createTableColumnTypes": COLUMN_TYPES[name]}
         df.select(*cols).write.jdbc(self.url, self._table(name), mode="append", properties=props)
 
     def replace(self, name: str, df: DataFrame) -> None:
