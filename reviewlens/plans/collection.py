@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import collect
+from reviewlens.operators import collect, history
 from reviewlens.plans.common import load
 
 
@@ -22,3 +22,8 @@ def country_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collect_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected English records of every registered app, in collection order."""
     return collect.collect_reviews(load(spark, tables_dir, "store_dump"), load(spark, tables_dir, "apps"))
+
+
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each store review across repeated fetches, with when it was seen."""
+    return history.review_versions(load(spark, tables_dir, "store_dump"), load(spark, tables_dir, "apps"))
