@@ -7,6 +7,7 @@ neighbours, so the pieces that share a sequence are related.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ from reviewlens.plans.common import materialize
 
 DIMENSIONS, BITS = 4, 10
 _KNOWN_WORDS = 1 << 21
+_WORDS_AT_ONCE = 10_000
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -71,6 +73,8 @@ class WordTokenizer:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        # Spark runs a process per core; threads of the tokenizer would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -83,9 +87,10 @@ class WordTokenizer:
     def _learn(self, words: Words, hashes: np.ndarray, where: np.ndarray) -> None:
         data = words.data.tobytes()
         texts = [data[a:b].decode() for a, b in zip(words.starts[where].tolist(), words.ends[where].tolist())]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [np.array(e.ids, np.uint32) for low in range(0, len(texts), _WORDS_AT_ONCE)
+               for e in self.tokenizer.encode_batch_fast(texts[low:low + _WORDS_AT_ONCE], add_special_tokens=False)]
         size = np.array([len(x) for x in ids], np.int64)
-        flat = np.fromiter((t for x in ids for t in x), np.uint32, int(size.sum()))
+        flat = np.concatenate(ids)
         first = len(self.pool) + np.cumsum(size) - size
         self.pool = np.concatenate((self.pool, flat))
         at = np.searchsorted(self.words, hashes)
