@@ -9,6 +9,10 @@ rank can change it, so long documents stop after a few ranks.
 
 Bands of the signature propose links, full shingle sets confirm them, and
 connected components give the groups.
+
+A large group of loose copies shares bands all over while many of its pairs
+fall short of the similarity. Such documents are described by what sets them
+apart from one reference document, which rules out most pairs unseen.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
@@ -106,30 +110,112 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, own binary")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``percent`` per cent alike."""
+def _compared(docs: DataFrame, pairs: DataFrame, size: int, outside: bool = False) -> DataFrame:
+    """Full comparison of the documents ``a`` and ``b`` of each pair.
+
+    Adds the set sizes ``n_a, n_b`` and the number of shingles in ``common``;
+    with ``outside``, also the list of shingles of ``a`` that ``b`` lacks.
+    """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(docs.sparkSession, _shingle_sets(docs.join(ids, "doc_id", "left_semi"), size), "shingle-sets")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            sizes, common, rest = ([], []), [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
                 both = np.concatenate((x, y))
                 both.sort(kind="stable")
-                same = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * same >= percent * (len(both) - same))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                common.append(int(np.count_nonzero(both[1:] == both[:-1])))
+                sizes[0].append(len(x))
+                sizes[1].append(len(y))
+                if outside:
+                    rest.append(np.setdiff1d(x, y, assume_unique=True).view(np.int64))
+            columns = [batch.column("a"), batch.column("b"), *(pa.array(v, pa.int64()) for v in (*sizes, common))]
+            names = ["a", "b", "n_a", "n_b", "common"]
+            if outside:
+                columns.append(pa.array(rest, pa.list_(pa.int64())))
+                names.append("outside")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("own").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("own").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(run, f"a {kind}, b {kind}"))
+            .select("a", "b", "x", "y").mapInArrow(
+                run, f"a {kind}, b {kind}, n_a long, n_b long, common long" + ", outside array<long>" * outside))
+
+
+def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are at least ``percent`` per cent alike."""
+    links = _compared(docs, pairs, size).where(f"100 * common >= {percent} * (n_a + n_b - common)")
+    return materialize(docs.sparkSession, links.select("a", "b"), "confirmed")
+
+
+def _pairs(some: DataFrame, rows: DataFrame, on: list[str], condition: str) -> DataFrame:
+    """Pairs ``(a, b)`` of a row of ``some`` and one of ``rows`` that agree in ``on`` and lie in different groups.
+
+    ``some`` are the rows of ``rows`` whose ``first`` is set; two of them make one pair.
+    """
+    met = some.alias("l").join(rows.alias("r"), on).where(
+        "l.component != r.component and (not r.first or l.doc_id < r.doc_id)").where(condition)
+    return met.select(F.expr("least(l.doc_id, r.doc_id)").alias("a"), F.expr("greatest(l.doc_id, r.doc_id)").alias("b"))
+
+
+def _open_pairs(docs: DataFrame, members: DataFrame, centres: DataFrame, groups: DataFrame,
+                size: int, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that can still be alike.
+
+    Each document that shares three buckets or more with other groups is
+    compared with a reference, the centre that meets most documents. What two
+    documents have in common lies inside their reference or outside it. Inside,
+    it is no more than either has in common with the reference; where that is
+    enough for a link, shared buckets pair them. Any other link needs common
+    shingles outside the reference, so these few, rarest first, pair the rest.
+    Documents with different references are paired by shared buckets alone.
+    """
+    spark = docs.sparkSession
+    groups = groups.withColumnRenamed("node", "doc_id")
+    placed = members.join(groups, "doc_id", "left").select(
+        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    mixed = materialize(spark, placed.join(split, "key", "left_semi"), "open-buckets")
+    often = mixed.groupBy("doc_id").agg(F.count("*").alias("times")).where("times > 2")
+    mixed = mixed.join(often, "doc_id", "left_semi")
+
+    nearest = mixed.join(centres, "key").groupBy("doc_id").agg(
+        F.max(F.struct("met", "centre")).alias("c")).select("doc_id", F.col("c.centre").alias("near"))
+    nearest = materialize(spark, nearest, "references")
+    further = nearest.select(F.col("doc_id").alias("near"), F.col("near").alias("far"))
+    chosen = nearest.join(further, "near", "left").select(
+        F.col("doc_id").alias("a"), F.coalesce("far", "near").alias("b"))
+    known = materialize(spark, _compared(docs, chosen, size, outside=True).select(
+        F.col("a").alias("doc_id"), F.col("b").alias("reference"), "common", "outside"), "differences")
+
+    centre_of = centres.select("key", F.col("centre").alias("doc_id")).join(groups, "doc_id", "left").join(
+        known.select("doc_id", "reference"), "doc_id", "left").select(
+        "key", F.coalesce("component", "doc_id").alias("main"), F.coalesce("reference", "doc_id").alias("usual"))
+    rows = materialize(spark, mixed.join(known.drop("outside"), "doc_id").join(centre_of, "key"), "open-documents")
+    inside = rows.where(f"100 * common >= {percent} * n_shingles").withColumn("first", F.expr("component != main"))
+    enough = f"least(l.common, r.common) * {100 + percent} >= {percent} * (l.n_shingles + r.n_shingles)"
+    apart = rows.withColumn("first", F.expr("reference != usual"))
+    sizes = (f"100 * least(l.n_shingles, r.n_shingles) >= {percent} * greatest(l.n_shingles, r.n_shingles)")
+    by_bucket = _often(_pairs(inside.where("first"), inside, ["key", "reference"], enough).unionByName(
+        _pairs(apart.where("first"), apart, ["key"], f"l.reference != r.reference and {sizes}")))
+
+    main = groups.select(F.col("doc_id").alias("reference"), F.col("component").alias("main"))
+    one = rows.select("doc_id", "n_shingles", "component").distinct()
+    extra = known.join(one, "doc_id").join(main, "reference", "left").select(
+        "doc_id", "reference", "n_shingles", "component",
+        F.expr("component != coalesce(main, reference)").alias("first"),
+        F.expr(f"size(outside) + 1 - greatest(1, ({percent} * n_shingles + 99) div 100 - common)").alias("needed"),
+        F.explode("outside").alias("shingle"))
+    extra = materialize(spark, extra, "outside-shingles")
+    counts = extra.groupBy("reference", "shingle").agg(F.count("*").alias("n"))
+    rare = extra.join(counts, ["reference", "shingle"]).withColumn(
+        "place", F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle")))
+    rare = materialize(spark, rare.where("place <= needed and n > 1"), "rare-shingles")
+    by_shingle = _pairs(rare.where("first"), rare, ["reference", "shingle"], sizes)
+    return materialize(spark, by_bucket.unionByName(by_shingle).distinct(), "pairs")
 
 
 def _often(pairs: DataFrame) -> DataFrame:
@@ -153,9 +239,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     per cent alike miss with a probability near 1e-6, and when their set sizes
     allow the similarity. The centre of a band's bucket is the member that
     meets most others over all its buckets. Each document is first compared
-    with the centre it shares most buckets with; what then still lies in
-    different groups is compared pair by pair, so no link is lost and a large
-    group does not produce all its pairs.
+    with the centre it shares most buckets with. Among what then still lies in
+    different groups, pairs that cannot be alike are ruled out by what both
+    have in common with one reference document, which loses no link and keeps
+    a large group of loose copies from producing all its pairs.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -170,27 +257,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
     centres = (members.join(met, "doc_id").groupBy("key")
                .agg(F.max(F.struct("met", "doc_id", "n_shingles")).alias("c"))
-               .select("key", F.col("c.doc_id").alias("centre"), F.col("c.n_shingles").alias("size")))
+               .select("key", F.col("c.met").alias("met"), F.col("c.doc_id").alias("centre"),
+                       F.col("c.n_shingles").alias("size")))
+    centres = materialize(spark, centres, "centres")
     alike = "100 * least({0}, {1}) >= " + str(percent) + " * greatest({0}, {1})"
-    stars = (members.join(centres, "key").where("doc_id != centre").where(alike.format("n_shingles", "size"))
+    stars = (members.join(centres.drop("met"), "key").where("doc_id != centre").where(alike.format("n_shingles", "size"))
              .groupBy("doc_id", "centre").agg(F.count("*").alias("times")).where("times > 2")
              .groupBy("doc_id").agg(F.max(F.struct("times", "centre")).alias("best")))
     stars = materialize(spark, stars.select(F.least("doc_id", "best.centre").alias("a"),
                                             F.greatest("doc_id", "best.centre").alias("b")).distinct(), "pairs")
-    links = materialize(spark, _confirmed(docs, stars, shingle_words, percent), "confirmed")
+    links = _links(docs, stars, shingle_words, percent)
     groups = connected_components(spark, links)
 
-    placed = members.select("key", "doc_id", "n_shingles").join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_ = materialize(spark, placed.join(split, "key", "left_semi"), "open-buckets")
-    left, right = (open_.select("key", F.col("doc_id").alias(i), F.col("n_shingles").alias(f"n_{i}"),
-                                F.col("component").alias(f"of_{i}")) for i in "ab")
-    rest = left.join(right, "key").where("a < b and of_a != of_b").where(alike.format("n_a", "n_b"))
-    rest = materialize(spark, _often(rest).join(stars, ["a", "b"], "left_anti"), "pairs")
+    rest = _open_pairs(docs, members, centres, groups, shingle_words, percent)
     if not rest.isEmpty():
-        more = materialize(spark, _confirmed(docs, rest, shingle_words, percent), "confirmed")
+        more = _links(docs, rest, shingle_words, percent)
         if not more.isEmpty():
             groups = connected_components(spark, links.unionByName(more))
 

@@ -76,3 +76,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     got = dict(connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 1 for i in range(1, 41)}, **{k: 100 for k in range(100, 160)}}
+
+
+def test_loose_copies_of_one_text(spark):
+    """Made-up copies of one text with so many edits that a good part has no link, or one only to another loose copy."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(60)]
+    base = [rng.choice(words) for _ in range(120)]
+    rows = []
+    for i in range(150):
+        text = list(rows[-1][1].split()) if i % 10 == 9 else list(base)
+        for _ in range(3 if i % 10 == 9 else rng.randrange(1, 16)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randrange(2)] = [rng.choice(words)] * rng.randrange(2)
+        rows.append((i, " ".join(text)))
+    wanted = brute_force(rows, 2, 80)
+    assert 10 < len({group for _, group, _ in wanted.values()}) < 120
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in near_duplicates(docs, 2).collect()} == wanted
