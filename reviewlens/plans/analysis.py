@@ -19,14 +19,8 @@ from reviewlens.session import fresh_dir
 class AnalysisResult:
     analysed: DataFrame       # the stored nine-column dataset
     path: str                 # where it was written
-    coverage: DataFrame       # labelled share (lazy)
-    stop_words: DataFrame
-    lemmas: DataFrame
-
-    def keywords(self, top_n: int = 10) -> DataFrame:
-        """Top TF-IDF keywords per bank over the stored dataset (runs when called)."""
-        spark = self.analysed.sparkSession
-        return keywords_from(spark, self.analysed, self.stop_words, self.lemmas, top_n)
+    coverage: DataFrame       # labelled share
+    keywords: DataFrame       # top 10 TF-IDF keywords per bank
 
 
 def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
@@ -36,7 +30,8 @@ def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers
 
     ``clean`` should be a stored (materialised) clean dataset: the dense ids
     take one small aggregate over it first. The analysed dataset is written
-    as Parquet (replacing nothing: a new folder per run) and read back.
+    as Parquet (replacing nothing: a new folder per run) and read back. The
+    sentiment coverage and the keywords per bank are stored beside it.
     """
     rows = clean.dropna(subset=["review", "rating"])
     with_ids = assign_dense_ids(rows, order_col, "review_id")
@@ -51,12 +46,14 @@ def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers
         stored = materialize(spark, scored.select(*ANALYSED_COLUMNS), "analysed", path)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return AnalysisResult(stored, path, reports.label_coverage(stored), stop_words, lemmas)
+    coverage = materialize(spark, reports.label_coverage(stored), "sentiment-coverage")
+    keywords = materialize(spark, keywords_from(spark, stored, stop_words, lemmas, 10), "keywords")
+    return AnalysisResult(stored, path, coverage, keywords)
 
 
 def analyse_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the store dump, then enrich it into the analysed dataset (returned)."""
-    clean = materialize(spark, cleaning_plans.clean_reviews(spark, tables_dir), "clean")
+    clean = cleaning_plans.clean_reviews(spark, tables_dir)
     result = analyse(spark, clean, load(spark, tables_dir, "lexicon"), load(spark, tables_dir, "modifiers"),
                      load(spark, tables_dir, "taxonomy"), load(spark, tables_dir, "stop_words"),
                      load(spark, tables_dir, "lemmas"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import cleaning
 from reviewlens.operators.ids import assign_dense_ids
-from reviewlens.plans.common import load
+from reviewlens.plans.common import load, materialize
 from reviewlens.sources import csv_io
 
 
@@ -29,13 +29,18 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean review table: keep-first dedup, then drop incomplete rows, UTC dates."""
-    return cleaning.clean_reviews(registered(spark, tables_dir))
+    """The clean review table: keep-first dedup, then drop incomplete rows, UTC dates.
+
+    The table and its cleaning audit are stored in the work folder.
+    """
+    rows = registered(spark, tables_dir)
+    materialize(spark, cleaning.cleaning_audit(rows), "cleaning-audit")
+    return materialize(spark, cleaning.clean_reviews(rows), "clean")
 
 
 def missing_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null cells of the clean table's five columns, in total and as a percentage."""
-    return cleaning.missing_cells(clean_reviews(spark, tables_dir))
+    return cleaning.missing_cells(cleaning.clean_reviews(registered(spark, tables_dir)))
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

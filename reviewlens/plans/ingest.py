@@ -17,13 +17,12 @@ class IngestResult:
     counts: DataFrame
 
 
-def ingest(spark: SparkSession, lines: DataFrame, persist: bool = True) -> IngestResult:
-    """Dedup repeated lines, parse once, split accepted records from rejects."""
-    parsed = dump_json.parse_lines(dump_json.distinct_lines(lines))
-    if persist:
-        parsed = materialize(spark, parsed, "parsed-dump")
-    return IngestResult(dump_json.accepted_records(parsed), dump_json.quarantined_lines(parsed),
-                        dump_json.ingest_counts(parsed))
+def ingest(spark: SparkSession, lines: DataFrame) -> IngestResult:
+    """Dedup repeated lines, parse once, store accepted records, rejects and their counts."""
+    parsed = materialize(spark, dump_json.parse_lines(dump_json.distinct_lines(lines)), "parsed-dump")
+    return IngestResult(materialize(spark, dump_json.accepted_records(parsed), "store-records"),
+                        materialize(spark, dump_json.quarantined_lines(parsed), "quarantine"),
+                        materialize(spark, dump_json.ingest_counts(parsed), "ingest-counts"))
 
 
 def ingest_dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:

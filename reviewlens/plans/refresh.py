@@ -31,7 +31,7 @@ def refresh(spark: SparkSession, store_dump: DataFrame, apps: DataFrame, lexicon
     """
     collected = materialize(spark, collect.collect_reviews(store_dump, apps), "collected")
     clean = materialize(spark, cleaning.clean_reviews(collected, order_col="collect_order"), "clean")
-    audit = cleaning.cleaning_audit(collected, order_col="collect_order")
+    audit = materialize(spark, cleaning.cleaning_audit(collected, order_col="collect_order"), "cleaning-audit")
     analysis = analyse(spark, clean, lexicon, modifiers, taxonomy, stop_words, lemmas, order_col="collect_order")
     store = Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))
     loaded = rebuild(store, apps, analysis.analysed)

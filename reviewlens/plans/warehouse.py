@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import reports
 from reviewlens.operators import warehouse as wh
-from reviewlens.plans.common import load
+from reviewlens.plans.common import load, materialize
 from reviewlens.session import fresh_dir
 from reviewlens.sources.warehouse import Warehouse
 
@@ -49,6 +49,9 @@ def append_reviews(store: Warehouse, analysed: DataFrame, fail_on_violation: boo
                    stored_max: int | None = None) -> LoadResult:
     """Append prepared fact rows with ids after the stored maximum.
 
+    The inserted row count, the skipped rows of unknown banks and the four
+    verification checks are computed and stored in the work folder as well.
+
     ``stored_max`` skips the lookup of the largest stored id when the caller
     knows it (0 right after the table was recreated).
     """
@@ -62,7 +65,11 @@ def append_reviews(store: Warehouse, analysed: DataFrame, fail_on_violation: boo
     store.append("reviews", facts)
     after = store.read("reviews")
     inserted = after.where(F.col("review_id") > m).count()
-    return LoadResult(after, inserted, wh.skipped_rows(analysed, banks), verification_checks(store))
+    spark = after.sparkSession
+    materialize(spark, spark.range(1).select(F.lit(inserted).cast("long").alias("inserted_count")), "inserted-count")
+    skipped = materialize(spark, wh.skipped_rows(analysed, banks), "skipped-reviews")
+    checks = {name: materialize(spark, check, name) for name, check in verification_checks(store).items()}
+    return LoadResult(after, inserted, skipped, checks)
 
 
 def rebuild(store: Warehouse, apps: DataFrame, analysed: DataFrame) -> LoadResult:
