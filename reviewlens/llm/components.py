@@ -9,27 +9,42 @@ from reviewlens.plans.common import materialize
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """Smallest reachable node of every linked node: columns ``node, component``.
+    """Smallest reachable node of every linked node: columns ``node, component``."""
+    return contract(spark, links).select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("component")),
+        F.struct(F.col("b").alias("node"), F.col("b").alias("component")))).alias("n")).select("n.*").distinct()
 
-    ``links`` holds pairs ``(a, b)``; their order and repeats do not matter.
+
+def contract(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """Replace ``links(a, b)`` by one link per node ``a`` to the smallest node ``b`` it can reach.
+
+    The order within a pair and repeated pairs do not matter; the smallest
+    node of a component has no row of its own. ``links`` is read twice, so it
+    should be a stored table.
     Each step points nodes at their smallest neighbour (first the larger
-    neighbours of a node, then the smaller ones) until nothing changes, which
-    takes a number of steps logarithmic in the longest chain. Every step is a
-    group minimum and a join, so a node with very many links is pre-aggregated
-    and its rows can be split.
+    neighbours of a node, then the smaller ones) until each has one link and
+    nothing points at a node that points on, which takes a number of steps
+    logarithmic in the longest chain. Every step is two group minima and
+    joins, so a node with very many links is pre-aggregated and its rows can
+    be split.
     """
-    links = materialize(spark, links.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    links = links.where("a != b")
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-        before = state
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _ends(links, ("a", "b"), ("b", "a"))
         nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         nearest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(nearest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = materialize(spark, small.unionByName(nearest.select("a", F.col("m").alias("b"))).distinct(), "links")
+        small = _ends(large.join(nearest, "a"), ("a", "m"), ("b", "m")).where("a != b").distinct()
+        links = materialize(spark, small, "links")
+        roles = links.select(F.explode(F.array(
+            F.struct(F.col("a").alias("node"), F.lit(1).alias("below")),
+            F.struct(F.col("b").alias("node"), F.lit(0).alias("below")))).alias("n")).select("n.*")
+        unfinished = roles.groupBy("node").agg(F.sum("below").alias("below"), F.count("*").alias("n"))
+        if not unfinished.agg(F.count_if(F.expr("below > 0 and n > 1"))).first()[0]:
+            return links
+
+
+def _ends(links: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """One row ``a, b`` per link and given pair of its columns."""
+    return links.select(F.explode(F.array(*(
+        F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ends))).alias("e")).select("e.*")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.components import connected_components
+from reviewlens.llm.components import contract
 from reviewlens.llm.words import NON_SPACE, mix, scan, shingles, slices
 from reviewlens.plans.common import materialize
 
@@ -110,15 +110,13 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, own binary")
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, size: int, outside: bool = False) -> DataFrame:
-    """Full comparison of the documents ``a`` and ``b`` of each pair.
+def _compared(sets: DataFrame, pairs: DataFrame, outside: bool = False) -> DataFrame:
+    """Full comparison of the shingle sets of the documents ``a`` and ``b`` of each pair.
 
     Adds the set sizes ``n_a, n_b`` and the number of shingles in ``common``;
     with ``outside``, also the list of shingles of ``a`` that ``b`` lacks.
     """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.sparkSession, _shingle_sets(docs.join(ids, "doc_id", "left_semi"), size), "shingle-sets")
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = sets.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,10 +143,10 @@ def _compared(docs: DataFrame, pairs: DataFrame, size: int, outside: bool = Fals
                 run, f"a {kind}, b {kind}, n_a long, n_b long, common long" + ", outside array<long>" * outside))
 
 
-def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are at least ``percent`` per cent alike."""
-    links = _compared(docs, pairs, size).where(f"100 * common >= {percent} * (n_a + n_b - common)")
-    return materialize(docs.sparkSession, links.select("a", "b"), "confirmed")
+    links = _compared(sets, pairs).where(f"100 * common >= {percent} * (n_a + n_b - common)")
+    return materialize(sets.sparkSession, links.select("a", "b"), "confirmed")
 
 
 def _pairs(some: DataFrame, rows: DataFrame, on: list[str], condition: str) -> DataFrame:
@@ -161,8 +159,8 @@ def _pairs(some: DataFrame, rows: DataFrame, on: list[str], condition: str) -> D
     return met.select(F.expr("least(l.doc_id, r.doc_id)").alias("a"), F.expr("greatest(l.doc_id, r.doc_id)").alias("b"))
 
 
-def _open_pairs(docs: DataFrame, members: DataFrame, centres: DataFrame, groups: DataFrame,
-                size: int, percent: int) -> DataFrame:
+def _open_pairs(sets: DataFrame, members: DataFrame, centres: DataFrame, groups: DataFrame,
+                percent: int) -> DataFrame:
     """Pairs of documents in different groups that can still be alike.
 
     Each document that shares three buckets or more with other groups is
@@ -173,8 +171,7 @@ def _open_pairs(docs: DataFrame, members: DataFrame, centres: DataFrame, groups:
     shingles outside the reference, so these few, rarest first, pair the rest.
     Documents with different references are paired by shared buckets alone.
     """
-    spark = docs.sparkSession
-    groups = groups.withColumnRenamed("node", "doc_id")
+    spark = sets.sparkSession
     placed = members.join(groups, "doc_id", "left").select(
         "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
@@ -188,7 +185,7 @@ def _open_pairs(docs: DataFrame, members: DataFrame, centres: DataFrame, groups:
     further = nearest.select(F.col("doc_id").alias("near"), F.col("near").alias("far"))
     chosen = nearest.join(further, "near", "left").select(
         F.col("doc_id").alias("a"), F.coalesce("far", "near").alias("b"))
-    known = materialize(spark, _compared(docs, chosen, size, outside=True).select(
+    known = materialize(spark, _compared(sets, chosen, outside=True).select(
         F.col("a").alias("doc_id"), F.col("b").alias("reference"), "common", "outside"), "differences")
 
     centre_of = centres.select("key", F.col("centre").alias("doc_id")).join(groups, "doc_id", "left").join(
@@ -215,7 +212,7 @@ def _open_pairs(docs: DataFrame, members: DataFrame, centres: DataFrame, groups:
         "place", F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle")))
     rare = materialize(spark, rare.where("place <= needed and n > 1"), "rare-shingles")
     by_shingle = _pairs(rare.where("first"), rare, ["reference", "shingle"], sizes)
-    return materialize(spark, by_bucket.unionByName(by_shingle).distinct(), "pairs")
+    return by_bucket.unionByName(by_shingle).distinct()
 
 
 def _often(pairs: DataFrame) -> DataFrame:
@@ -264,18 +261,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     stars = (members.join(centres.drop("met"), "key").where("doc_id != centre").where(alike.format("n_shingles", "size"))
              .groupBy("doc_id", "centre").agg(F.count("*").alias("times")).where("times > 2")
              .groupBy("doc_id").agg(F.max(F.struct("times", "centre")).alias("best")))
-    stars = materialize(spark, stars.select(F.least("doc_id", "best.centre").alias("a"),
-                                            F.greatest("doc_id", "best.centre").alias("b")).distinct(), "pairs")
-    links = _links(docs, stars, shingle_words, percent)
-    groups = connected_components(spark, links)
-
-    rest = _open_pairs(docs, members, centres, groups, shingle_words, percent)
-    if not rest.isEmpty():
-        more = _links(docs, rest, shingle_words, percent)
-        if not more.isEmpty():
-            groups = connected_components(spark, links.unionByName(more))
-
-    reached = stands.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
+    stars = stars.select(F.least("doc_id", "best.centre").alias("a"), F.greatest("doc_id", "best.centre").alias("b"))
+    often = members.groupBy("doc_id").agg(F.count("*").alias("times")).where("times > 2").select("doc_id")
+    needed = often.unionByName(centres.select(F.col("centre").alias("doc_id")))
+    sets = materialize(spark, _shingle_sets(docs.join(needed, "doc_id", "left_semi"), shingle_words), "shingle-sets")
+    groups = contract(spark, _links(sets, stars.distinct(), percent))
+
+    component = groups.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
+    more = _links(sets, _open_pairs(sets, members, centres, component, percent), percent)
+    if not more.isEmpty():
+        groups = contract(spark, groups.unionByName(more))
+
+    reached = stands.join(groups.select(F.col("a").alias("first"), F.col("b").alias("component")), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id"))
     return (signed.select("doc_id", "n_shingles").join(reached, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
