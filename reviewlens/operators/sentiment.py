@@ -24,7 +24,8 @@ Plan, with no Python in the hot path:
    times. Then '!' and '?' emphasis is added and the sum is normalised:
    ``compound = s / sqrt(s*s + 15)``, kept to 4 decimals.
 
-Multi-word idioms are not part of the inputs and are not applied.
+An optional idiom table ``(phrase, valence)`` gives phrases a valence of their
+own: where one occurs, its words count as a single word with that valence.
 """
 
 from __future__ import annotations
@@ -99,8 +100,34 @@ def _negated(word: Column, negations: list[str]) -> Column:
     return F.coalesce(_in(low, negations) | low.contains("n't"), F.lit(False))
 
 
+def merge_idioms(words: DataFrame, idioms: DataFrame) -> DataFrame:
+    """Turn the words of each idiom into one word with the idiom's valence.
+
+    Of the idioms that begin at a word the longest counts; one that begins
+    inside another is ignored. Works in the words' own partitions.
+    """
+    phrases = idioms.select(F.lower("phrase").alias("phrase"), "valence").withColumn("parts", F.split("phrase", " "))
+    longest = phrases.agg(F.max(F.size("parts"))).first()[0]
+    if not longest:
+        return words
+    starts = phrases.groupBy(F.element_at("parts", 1).alias("lt")).agg(F.sort_array(F.collect_list(
+        F.struct(F.size("parts").alias("n"), "parts", "phrase", "valence")), asc=False).alias("idioms"))
+    order = Window.partitionBy("_id").orderBy("rp")
+    found = (words.withColumn("ahead", F.collect_list("lt").over(order.rowsBetween(0, longest - 1)))
+             .withColumn("at", F.row_number().over(order))
+             .join(broadcast_if_small(starts, bound=idioms), "lt", "left")
+             .withColumn("idiom", F.get(F.filter(
+                 "idioms", lambda i: F.slice("ahead", F.lit(1), i["n"]) == i["parts"]), F.lit(0))))
+    taken = F.coalesce(F.max(F.col("at") + F.col("idiom.n")).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    apart = found.withColumn("taken", taken).withColumn("idiom", F.when(F.expr("taken <= at"), F.col("idiom")))
+    return apart.withColumn("taken", taken).where("taken <= at").select(
+        "_id", "rp", F.coalesce("idiom.phrase", "tok").alias("tok"), F.coalesce("idiom.phrase", "lt").alias("lt"),
+        "upc", F.coalesce("idiom.valence", "valence").alias("valence"))
+
+
 def hit_sums(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-             id_col: str = "review_id", text_col: str = "review") -> DataFrame:
+             id_col: str = "review_id", text_col: str = "review", idioms: DataFrame | None = None) -> DataFrame:
     """``(_id, _s)``: the summed valence of each review that has lexicon hits.
 
     ``df`` should already be partitioned by ``id_col`` (see ``add_sentiment``).
@@ -117,6 +144,8 @@ def hit_sums(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     lex = broadcast_if_small(lexicon.select(F.lower("token").alias("lt"), "valence")
                              .groupBy("lt").agg(F.first("valence").alias("valence")), bound=lexicon)
     words = words.join(lex, "lt", "left")
+    if idioms is not None:
+        words = merge_idioms(words, idioms)
 
     order = Window.partitionBy("_id").orderBy("rp")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -192,7 +221,8 @@ def compound_column(summed: Column, text: Column) -> Column:
 
 
 def add_sentiment(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
-                  id_col: str = "review_id", text_col: str = "review", partitioned: bool = False) -> DataFrame:
+                  id_col: str = "review_id", text_col: str = "review", partitioned: bool = False,
+                  idioms: DataFrame | None = None) -> DataFrame:
     """``df`` with ``sentiment_score`` and ``sentiment_label`` added.
 
     ``id_col`` must be unique. Reviews without hits score 0.0. Pass
@@ -200,7 +230,7 @@ def add_sentiment(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     (for example a table bucketed by it) to skip the repartition.
     """
     parted = df if partitioned else df.repartition(id_col)
-    sums = hit_sums(parted, lexicon, modifiers, id_col, text_col).withColumnRenamed("_id", id_col)
+    sums = hit_sums(parted, lexicon, modifiers, id_col, text_col, idioms).withColumnRenamed("_id", id_col)
     score = compound_column(F.col("_s"), F.col(text_col))
     return (parted.join(sums, id_col, "left").withColumn("sentiment_score", score).drop("_s")
             .withColumn("sentiment_label", label_column(F.col("sentiment_score"))))

@@ -16,6 +16,7 @@ from reviewlens.operators import reports
 from reviewlens.operators import warehouse as wh
 from reviewlens.plans.common import load, materialize
 from reviewlens.session import fresh_dir
+from reviewlens.sources import csv_io
 from reviewlens.sources.warehouse import Warehouse
 
 
@@ -80,6 +81,23 @@ def rebuild(store: Warehouse, apps: DataFrame, analysed: DataFrame) -> LoadResul
     return append_reviews(store, analysed, stored_max=0)
 
 
+def rebuild_from_first(store: Warehouse, apps: DataFrame, paths: list[str]) -> LoadResult:
+    """Rebuild the warehouse from the first CSV dataset of ``paths`` that exists.
+
+    Rows that lack a text or rating are loaded too. A dataset without review
+    ids (a clean one) is numbered as read. Without any dataset this raises
+    ``NoDataFound`` and leaves the warehouse as it is.
+    """
+    spark = apps.sparkSession
+    rows, path = csv_io.read_first_available(
+        spark, paths, lambda spark, path: csv_io.read_reviews_csv(spark, path, required=()))
+    if rows is None:
+        raise csv_io.NoDataFound(f"no data file found: {', '.join(paths)}")
+    if "review_id" not in rows.columns:
+        rows = rows.withColumn("review_id", F.monotonically_increasing_id())
+    return rebuild(store, apps, materialize(spark, rows, "to-load"))
+
+
 def read_review_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored reviews with the bank name of their bank id."""
     return wh.reviews_with_bank_name(load(spark, tables_dir, "reviews"), load(spark, tables_dir, "banks"))
