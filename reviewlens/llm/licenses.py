@@ -2,7 +2,8 @@
 
 Templates and windows are sets of three-word shingles. A window shares a
 template's smallest hash under one of many seeds with high probability when it
-holds the notice; the pairs found so are then checked by exact containment.
+holds the notice; the pairs found so are then checked by exact containment,
+with the words that tell a notice from those of similar licenses.
 All steps are Spark SQL expressions.
 """
 
@@ -54,34 +55,61 @@ def _smallest(shingles: Column) -> Column:
         seed, F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, seed)))))
 
 
+def _best_share(percent: int) -> Column:
+    """The best share of ``notice`` at one place of ``window``; null where it is not the notice.
+
+    A shingle belongs to a place if it stands as far from it as in the notice,
+    give or take a quarter of the notice. Of the shingles in each set of
+    ``apart``, half must stand there too.
+    """
+    at = F.transform("window", lambda x, i: F.struct(x.alias("x"), F.array_position("runs", x).alias("q"), i.alias("p")))
+    found = F.transform(F.filter(at, lambda m: m["q"] > 0), lambda m: F.struct(m["x"].alias("x"), (m["p"] - m["q"]).alias("d")))
+    slack = F.floor(F.size("runs") / 4) + 1
+
+    def share(near: Column) -> Column:
+        part = F.size(F.array_intersect(near, F.col("notice")))
+        told = F.forall("apart", lambda own: 2 * F.size(F.array_intersect(near, own)) >= F.size(own))
+        return F.when((100 * part >= percent * F.size("notice")) & told, part / F.size("notice"))
+
+    return F.transform(F.array(found), lambda found: F.array_max(F.transform(
+        F.array_distinct(F.transform(found, lambda m: m["d"])), lambda d: F.transform(F.array(F.transform(
+            F.filter(found, lambda m: F.abs(m["d"] - d) <= slack), lambda m: m["x"])), share)[0])))[0]
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> DataFrame:
     """The licenses whose notice a document holds: ``doc_id, license_id, matched, place``.
 
     ``templates`` has ``license_id`` and ``text``; a license may have several
     notices. ``matched`` is the best share of a notice's shingles found within
-    one window, at least ``percent`` per cent; ``place`` is the first word of
-    the first such window. Null, empty and clean texts give no rows.
+    one place, at least ``percent`` per cent; ``place`` is the first word of
+    the first window with it. Null, empty and clean texts give no rows. Where
+    notices of two licenses have half of their shingles in common, the others
+    decide: a notice of version 3 is none of version 2.
 
     Windows are twice as long as the templates of their size class and start
     every class length, so a whole notice lies in one of them and makes up at
     least a fifth of it: one of 48 seeds then finds it with a probability above
     0.9999. Windows without any shingle of a template are left out before.
     """
-    notices = (templates.select("license_id", F.array_distinct(_shingles(F.col("text"))).alias("notice")).where(F.size("notice") > 0)
-               .withColumn("length", F.pow(2, F.ceil(F.log2(F.size("notice")))).cast("int")))
+    size, shared = F.size("notice"), lambda x: F.size(F.array_intersect(F.col("notice"), x))
+    notices = (templates.select("license_id", _shingles(F.col("text")).alias("runs"))
+               .select("*", F.array_distinct("runs").alias("notice")).where(size > 0)
+               .withColumn("length", F.when(size == 2, 4).otherwise(F.pow(2, F.ceil(F.log2(size)))).cast("int")))
     known = notices.agg(F.array_distinct(F.flatten(F.collect_set("notice"))).alias("known"),
                         F.collect_set("length").alias("lengths"))
+    similar = F.filter("all", lambda o: (o["license_id"] != F.col("license_id")) & (2 * shared(o["notice"]) >= size))
+    notices = notices.join(F.broadcast(notices.agg(F.collect_list(F.struct("license_id", "notice")).alias("all")))).withColumn(
+        "apart", F.filter(F.transform(similar, lambda o: F.array_except("notice", o["notice"])), lambda own: F.size(own) > 0)).drop("all")
     texts = docs.select("doc_id", _shingles(F.col("text")).alias("own")).join(F.broadcast(known)).where(
         F.arrays_overlap("own", "known"))
     starts = texts.select("doc_id", "own", "known", F.explode("lengths").alias("length"))
     starts = starts.select("doc_id", "known", "length", F.explode(F.transform(
         F.sequence(F.lit(0), F.size("own") - 1, F.col("length")),
         lambda s: F.struct(s.alias("place"), F.slice("own", s + 1, 2 * F.col("length")).alias("window")))).alias("w"))
-    windows = starts.where(F.arrays_overlap("w.window", "known")).select(
-        "doc_id", "length", "w.place", F.array_distinct("w.window").alias("window"))
+    windows = starts.where(F.arrays_overlap("w.window", "known")).select("doc_id", "length", "w.place", "w.window")
     keyed = windows.select("*", F.explode(F.array_distinct(_smallest(F.col("window")))).alias("key"))
-    bands = notices.select("license_id", "notice", "length", F.explode(_smallest(F.col("notice"))).alias("key"))
-    shared = F.size(F.array_intersect("window", "notice"))
+    bands = notices.select("license_id", "runs", "notice", "apart", "length", F.explode(_smallest(F.col("notice"))).alias("key"))
     return (keyed.join(broadcast_if_small(bands), ["length", "key"])
-            .where(100 * shared >= percent * F.size("notice"))
-            .groupBy("doc_id", "license_id").agg(F.max(shared / F.size("notice")).alias("matched"), F.min("place").alias("place")))
+            .where(100 * shared(F.col("window")) >= percent * size)
+            .select("doc_id", "license_id", "place", _best_share(percent).alias("matched")).where("matched is not null")
+            .groupBy("doc_id", "license_id").agg(F.max("matched").alias("matched"), F.min("place").alias("place")))

@@ -23,12 +23,16 @@ def test_notices_are_found_whole_or_slightly_changed(spark):
             text.insert(rng.randrange(len(text) + 1), NOTICES[i // 2 % len(NOTICES)][1].upper() + ".\n")
         rows.append((i, " ".join(text)))
     rows.append((900, "x " * 100_000 + NOTICES[2][1].replace("free of charge", "free of any charge") + " y" * 1000))
+    sets = [(name, set(runs(notice))) for name, notice in NOTICES]
     for i, text in rows:
         own = runs(text)
-        for name, notice in NOTICES:
-            wanted = set(runs(notice))
-            span = 2 ** (len(wanted) - 1).bit_length()
-            if any(5 * len(wanted & set(own[s:s + 2 * span])) >= 4 * len(wanted) for s in range(0, len(own), span)):
+        for name, wanted in sets:
+            if 5 * len(wanted & set(own)) < 4 * len(wanted):
+                continue
+            apart = [wanted - other for near, other in sets if near != name and 2 * len(wanted & other) >= len(wanted)]
+            span = 4 if len(wanted) == 2 else 2 ** (len(wanted) - 1).bit_length()
+            windows = [set(own[s:s + 2 * span]) for s in range(0, len(own), span)]
+            if any(5 * len(wanted & w) >= 4 * len(wanted) and all(2 * len(w & x) >= len(x) for x in apart) for w in windows):
                 want.add((i, name))
     docs = spark.createDataFrame([(*r, "c") for r in rows], "doc_id long, text string, license_id string").repartition(4)
     templates = spark.createDataFrame(NOTICES, "license_id string, text string")
@@ -36,3 +40,16 @@ def test_notices_are_found_whole_or_slightly_changed(spark):
     assert got == want and (900, "MIT") in got and len(got) >= 150
     assert scan_licenses(docs.limit(0), templates).collect() == []
     assert scan_licenses(docs, templates.limit(0)).collect() == []
+
+
+def licenses(spark, texts):
+    """Licenses found in each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = scan_licenses(docs, spark.createDataFrame(NOTICES, "license_id string, text string")).collect()
+    return [{r.license_id for r in found if r.doc_id == i} for i in range(len(texts))]
+
+
+def test_a_notice_of_one_version_gives_that_version_alone(spark):
+    gpl = "This work is licensed under the GNU General Public License, version "
+    both = gpl + "2, and licensed under the GNU Lesser General Public License, version 3."
+    assert licenses(spark, [gpl + "3.", gpl + "2.", gpl + "1.", both]) == [{"GPL-3.0"}, {"GPL-2.0"}, set(), {"GPL-2.0", "LGPL-3.0"}]
