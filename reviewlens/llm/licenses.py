@@ -33,8 +33,71 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"),
+    ("BSD", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer"),
+    ("BSD", "under the BSD License"),
+    ("BSD", "Use of this source code is governed by a BSD-style license"),
+    ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License "
+                   "at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "under the ISC License"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Unlicense", "under the Unlicense"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
 ]
 
+# Names, versions and the dates in the titles of the full texts.
+for _id, _name, _version, _date in [
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+]:
+    NOTICES += [(_id, text) for text in (
+        f"{_name} as published by the Free Software Foundation, either version {_version} of the License",
+        f"{_name} version {_version} as published by the Free Software Foundation",
+        f"version {_version} of the {_name}",
+        f"{_name}, version {_version}",
+        f"{_name} v{_version}",
+        f"{_name} Version {_version}, {_date}",
+    )]
+    _short = _id.split("-")[0]
+    NOTICES += [(_id, f"under the {_short}v{_version}"), (_id, f"under the {_short} v{_version}"),
+                (_id, f"under the {_short} version {_version}"), (_id, f"under the {_short}-{_version}")]
+
+for _id, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version in ("3.0", "4.0"):
+        NOTICES += [(f"CC-{_id}-{_version}", text) for text in (
+            f"Creative Commons {_name} {_version}", f"CC {_id} {_version}",
+            f"creativecommons.org/licenses/{_id.lower()}/{_version}")]
+
+NOTICES += [(_id.split("-")[0] if _id.startswith("BSD") else _id, f"SPDX-License-Identifier: {_id}") for _id in [
+    "BSD-2-Clause", "BSD-3-Clause", *sorted({name for name, _ in NOTICES} - {"BSD"})]]
+NOTICES += [("Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0"), ("MIT", "SPDX-License-Identifier: Apache-2.0 OR MIT")]
+
 
 def _shingles(text: Column) -> Column:
     """Hashes of all three-word runs, in order; a text of fewer words has one for all of them.

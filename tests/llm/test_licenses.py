@@ -53,3 +53,24 @@ def test_a_notice_of_one_version_gives_that_version_alone(spark):
     gpl = "This work is licensed under the GNU General Public License, version "
     both = gpl + "2, and licensed under the GNU Lesser General Public License, version 3."
     assert licenses(spark, [gpl + "3.", gpl + "2.", gpl + "1.", both]) == [{"GPL-3.0"}, {"GPL-2.0"}, set(), {"GPL-2.0", "LGPL-3.0"}]
+
+
+def test_headers_names_and_identifiers_of_common_licenses_are_found(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+              "option) any later version.")
+    cases = {
+        header.format("", 3): "GPL-3.0", header.format("", 2): "GPL-2.0", header.format("Lesser ", 2.1): "LGPL-2.1",
+        header.format("Affero ", 3): "AGPL-3.0",
+        "Text under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "CC-BY-NC-SA-4.0",
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+        "work.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Licensed under the MIT license": "MIT", "Released under the GPLv3": "GPL-3.0",
+    }
+    assert dict(zip(cases, licenses(spark, list(cases)))) == {text: {name} for text, name in cases.items()}
