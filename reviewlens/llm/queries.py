@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.embedding_duplicates import embedding_duplicates
 from reviewlens.llm.licenses import NOTICES, scan_licenses
 from reviewlens.llm.near_duplicates import near_duplicates
 from reviewlens.llm.nearest_vectors import nearest_vectors
@@ -19,6 +20,8 @@ from reviewlens.llm.personal_data import KINDS, find_personal_data
 from reviewlens.llm.phrase_index import contamination
 from reviewlens.llm.shared_passages import shared_passages
 from reviewlens.llm.toxicity import SeverityModel, fit_severity, severity
+from reviewlens.llm.vector_codes import compress_vectors
+from reviewlens.llm.whitening import whiten
 from reviewlens.llm.wordpiece_counts import token_counts
 from reviewlens.sources.tables import read_table
 
@@ -109,3 +112,27 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in every document: ``doc_id, license_id, matched, place``."""
     templates = spark.createDataFrame(NOTICES, "license_id string, text string")
     return scan_licenses(read_table(spark, tables_dir, "documents"), templates)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of 0.98 or more.
+
+    Columns ``vec_id, n_links, component_id, kept``.
+    """
+    return embedding_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of 16 bytes for all embeddings, and how far they are off.
+
+    Columns ``vec_id, code, error, label_error, codebooks_sha256``.
+    """
+    return compress_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 16 leading principal components, scaled to unit variance.
+
+    Columns ``vec_id, component, n, deviation, whitened, explained, identity_error``.
+    """
+    return whiten(read_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
