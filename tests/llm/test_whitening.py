@@ -54,4 +54,4 @@ def test_tables_without_variance_have_no_components(spark):
     vectors = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<double>")
     assert whiten(vectors).collect() == [] and whiten(vectors.limit(0)).collect() == []
     line = spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 4.0])], "vec_id long, embedding array<double>")
-    assert sorted((r.component, abs(round(r.whitened, 9)), r.explained) for r in whiten(line).collect()) == [(1, 1, 1)] * 2
+    assert [(r.component, abs(r.whitened), r.explained) for r in whiten(line).collect()] == [pytest.approx((1, 1, 1))] * 2
