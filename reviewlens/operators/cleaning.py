@@ -8,7 +8,7 @@ never lands in one task; no window over all rows is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import utc_date
@@ -66,30 +66,42 @@ def to_clean(df: DataFrame, order_col: str = "ingest_seq", source: str = SOURCE)
     )
 
 
-def clean_reviews(registered: DataFrame, order_col: str = "ingest_seq",
-                  source: str = SOURCE) -> DataFrame:
+def clean_reviews(registered: DataFrame, order_col: str = "ingest_seq", source: str = SOURCE,
+                  audit: Observation | None = None) -> DataFrame:
     """Keep-first dedup on (content, bank), then the null filter, then dates.
 
     Dedup runs first, so a group whose first row lacks a score yields nothing.
+    ``audit`` receives the counts of :func:`cleaning_audit` while the rows are
+    written; :func:`audit_row` turns them into its row.
     """
-    firsts = dedup_first(registered, DEDUP_KEYS, order_col)
+    firsts = dedup_first(registered, DEDUP_KEYS, order_col, with_group_size=audit is not None)
+    if audit is not None:
+        firsts = firsts.observe(audit, *_audit_counts())
     return to_clean(drop_incomplete(firsts), order_col, source)
 
 
+def _audit_counts() -> list[Column]:
+    """Counts over dedup groups: each is its first row and ``_group_rows``."""
+    rows = F.coalesce(F.sum("_group_rows"), F.lit(0))
+    content, score = F.col("content"), F.col("score")
+    return [count.cast("bigint").alias(name) for name, count in {
+        "rows_before": rows, "duplicates_removed": rows - F.count(F.lit(1)),
+        "missing_reviews": F.count_if(content.isNull()), "missing_ratings": F.count_if(score.isNull()),
+        "rows_after": F.count_if(content.isNotNull() & score.isNotNull())}.items()]
+
+
 def cleaning_audit(registered: DataFrame, order_col: str = "ingest_seq") -> DataFrame:
     """Row counts through cleaning, in one pass over the dedup groups.
 
     Columns: rows_before, duplicates_removed, missing_reviews, missing_ratings,
     rows_after. Blank or 'N/A' texts are not missing.
     """
-    groups = dedup_first(registered, DEDUP_KEYS, order_col, with_group_size=True)
-    return groups.agg(
-        F.coalesce(F.sum("_group_rows"), F.lit(0)).cast("bigint").alias("rows_before"),
-        (F.coalesce(F.sum("_group_rows"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicates_removed"),
-        F.count_if(F.col("content").isNull()).cast("bigint").alias("missing_reviews"),
-        F.count_if(F.col("score").isNull()).cast("bigint").alias("missing_ratings"),
-        F.count_if(F.col("content").isNotNull() & F.col("score").isNotNull()).cast("bigint").alias("rows_after"),
-    )
+    return dedup_first(registered, DEDUP_KEYS, order_col, with_group_size=True).agg(*_audit_counts())
+
+
+def audit_row(spark: SparkSession, audit: Observation) -> DataFrame:
+    """The row of :func:`cleaning_audit` from counts taken while writing."""
+    return spark.range(1).select(*(F.lit(n).cast("bigint").alias(name) for name, n in audit.get.items()))
 
 
 def missing_cells(clean: DataFrame,

@@ -9,29 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import reports, sentiment, themes
 from reviewlens.operators.ids import assign_dense_ids
 from reviewlens.plans import cleaning as cleaning_plans
-from reviewlens.plans.common import bucketed_table, load, materialize
+from reviewlens.plans.common import bucketed_table, current_datasets, load
 from reviewlens.plans.text import keywords_from
 from reviewlens.schemas import ANALYSED_COLUMNS
-from reviewlens.session import fresh_dir
 
 
 @dataclass
 class AnalysisResult:
     analysed: DataFrame       # the stored nine-column dataset
-    path: str                 # where it was written
     coverage: DataFrame       # labelled share
     keywords: DataFrame       # top 10 TF-IDF keywords per bank
 
 
 def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
             taxonomy: DataFrame, stop_words: DataFrame, lemmas: DataFrame, order_col: str = "ingest_seq",
-            preset: str = "script", out_path: str | None = None) -> AnalysisResult:
+            preset: str = "script") -> AnalysisResult:
     """Number clean rows 1..N in ``order_col`` order, score, label and theme them, save.
 
     ``clean`` should be a stored (materialised) clean dataset: the dense ids
-    take one small aggregate over it first. The analysed dataset is written
-    as Parquet (replacing nothing: a new folder per run) and read back. The
-    sentiment coverage and the keywords per bank are stored beside it.
+    take one small aggregate over it first. The analysed dataset, the
+    sentiment coverage and the keywords per bank replace those of an earlier
+    run in one step.
     """
     rows = clean.dropna(subset=["review", "rating"])
     with_ids = assign_dense_ids(rows, order_col, "review_id")
@@ -40,15 +38,17 @@ def analyse(spark: SparkSession, clean: DataFrame, lexicon: DataFrame, modifiers
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table, themed = bucketed_table(spark, themes.assign_theme(with_ids, taxonomy, preset), "review_id",
                                    buckets, "themed")
-    path = out_path or fresh_dir(spark, "analysed")
+    store = current_datasets(spark)
     try:
         scored = sentiment.add_sentiment(themed, lexicon, modifiers, partitioned=True)
-        stored = materialize(spark, scored.select(*ANALYSED_COLUMNS), "analysed", path)
+        written = {"analysed": store.write("analysed", scored.select(*ANALYSED_COLUMNS))}
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-    coverage = materialize(spark, reports.label_coverage(stored), "sentiment-coverage")
-    keywords = materialize(spark, keywords_from(spark, stored, stop_words, lemmas, 10), "keywords")
-    return AnalysisResult(stored, path, coverage, keywords)
+    stored = store.read_folder(written["analysed"])
+    written["sentiment-coverage"] = store.write("sentiment-coverage", reports.label_coverage(stored))
+    written["keywords"] = store.write("keywords", keywords_from(spark, stored, stop_words, lemmas, 10))
+    store.publish(written)
+    return AnalysisResult(*map(store.read_folder, written.values()))
 
 
 def analyse_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

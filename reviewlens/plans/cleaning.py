@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from reviewlens.operators import cleaning
 from reviewlens.operators.ids import assign_dense_ids
-from reviewlens.plans.common import load, materialize
+from reviewlens.plans.common import current_datasets, load
 from reviewlens.sources import csv_io
 
 
@@ -28,14 +28,31 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(registered(spark, tables_dir))
 
 
+@dataclass
+class CleanResult:
+    clean: DataFrame   # the clean dataset as written, read back
+    audit: DataFrame   # rows in, duplicates removed, missing texts/ratings, rows out
+
+
+def clean_stage(spark: SparkSession, rows: DataFrame, order_col: str = "ingest_seq") -> CleanResult:
+    """Clean registered rows and make the result the current ``clean`` dataset.
+
+    The rows are deduplicated once: the audit is counted while they are
+    written. Both replace those of an earlier run in one step.
+    """
+    store, audit = current_datasets(spark), Observation()
+    written = {"clean": store.write("clean", cleaning.clean_reviews(rows, order_col, audit=audit))}
+    written["cleaning-audit"] = store.write("cleaning-audit", cleaning.audit_row(spark, audit))
+    store.publish(written)
+    return CleanResult(*map(store.read_folder, written.values()))
+
+
 def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean review table: keep-first dedup, then drop incomplete rows, UTC dates.
 
-    The table and its cleaning audit are stored in the work folder.
+    The table and its cleaning audit replace those of an earlier run.
     """
-    rows = registered(spark, tables_dir)
-    materialize(spark, cleaning.cleaning_audit(rows), "cleaning-audit")
-    return materialize(spark, cleaning.clean_reviews(rows), "clean")
+    return clean_stage(spark, registered(spark, tables_dir)).clean
 
 
 def missing_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,19 +66,12 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_dense_ids(dump, "ingest_seq", "review_id")
 
 
-@dataclass
-class CleanResult:
-    clean: DataFrame   # the clean dataset as written, read back
-    audit: DataFrame   # rows in, duplicates removed, missing texts/ratings, rows out
-    path: str
-
-
 def run_clean_stage(spark: SparkSession, store_dump: DataFrame, apps: DataFrame, out_path: str) -> CleanResult:
     """Clean the store records of registered apps and write the clean CSV dataset.
 
-    Whatever is at ``out_path`` is replaced; the audit counts are computed
-    from the same registered rows.
+    The dataset replaces the one at ``out_path``; the audit is counted while
+    it is written.
     """
-    rows = cleaning.registered_rows(store_dump, apps)
-    csv_io.write_clean_csv(cleaning.clean_reviews(rows), out_path)
-    return CleanResult(csv_io.read_dataset(spark, out_path), cleaning.cleaning_audit(rows), out_path)
+    audit = Observation()
+    csv_io.write_clean_csv(cleaning.clean_reviews(cleaning.registered_rows(store_dump, apps), audit=audit), out_path)
+    return CleanResult(csv_io.read_dataset(spark, out_path), cleaning.audit_row(spark, audit))

@@ -6,7 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.session import fresh_dir
+from reviewlens.session import fresh_dir, work_root
+from reviewlens.sources.datasets import Datasets
 from reviewlens.sources.tables import read_store_records, read_table, table_path
 
 
@@ -17,6 +18,11 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def current_datasets(spark: SparkSession) -> Datasets:
+    """The datasets of the work folder that each run of a stage replaces, such as ``clean`` and ``analysed``."""
+    return Datasets(spark, work_root(spark))
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet in the shared work folder and read it back.
 

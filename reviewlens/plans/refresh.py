@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import cleaning, collect
+from reviewlens.operators import collect
 from reviewlens.plans.analysis import AnalysisResult, analyse
+from reviewlens.plans.cleaning import clean_stage
 from reviewlens.plans.common import load, materialize
 from reviewlens.plans.warehouse import LoadResult, rebuild
 from reviewlens.session import fresh_dir
@@ -30,12 +31,11 @@ def refresh(spark: SparkSession, store_dump: DataFrame, apps: DataFrame, lexicon
     Each stage hands off through a stored Parquet dataset in the work folder.
     """
     collected = materialize(spark, collect.collect_reviews(store_dump, apps), "collected")
-    clean = materialize(spark, cleaning.clean_reviews(collected, order_col="collect_order"), "clean")
-    audit = materialize(spark, cleaning.cleaning_audit(collected, order_col="collect_order"), "cleaning-audit")
-    analysis = analyse(spark, clean, lexicon, modifiers, taxonomy, stop_words, lemmas, order_col="collect_order")
+    cleaned = clean_stage(spark, collected, order_col="collect_order")
+    analysis = analyse(spark, cleaned.clean, lexicon, modifiers, taxonomy, stop_words, lemmas, order_col="collect_order")
     store = Warehouse(spark, warehouse_root or fresh_dir(spark, "warehouse"))
     loaded = rebuild(store, apps, analysis.analysed)
-    return RefreshResult(clean, audit, analysis, loaded)
+    return RefreshResult(cleaned.clean, cleaned.audit, analysis, loaded)
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

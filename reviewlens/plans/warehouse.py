@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import reports
@@ -31,8 +31,7 @@ class LoadResult:
 def seeded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """A new warehouse holding copies of the stored ``banks`` and ``reviews`` tables."""
     store = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    store.replace("banks", load(spark, tables_dir, "banks"))
-    store.replace("reviews", load(spark, tables_dir, "reviews"))
+    store.save({name: load(spark, tables_dir, name) for name in ("banks", "reviews")})
     return store
 
 
@@ -46,39 +45,43 @@ def verification_checks(store: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def append_reviews(store: Warehouse, analysed: DataFrame, fail_on_violation: bool = False,
-                   stored_max: int | None = None) -> LoadResult:
+def append_reviews(store: Warehouse, analysed: DataFrame, fail_on_violation: bool = False) -> LoadResult:
     """Append prepared fact rows with ids after the stored maximum.
 
     The inserted row count, the skipped rows of unknown banks and the four
     verification checks are computed and stored in the work folder as well.
+    """
+    last = store.read("reviews").agg(F.max("review_id")).first()[0] or 0
+    return _load(store, analysed, store.read("banks"), int(last) + 1, fail_on_violation)
+
 
-    ``stored_max`` skips the lookup of the largest stored id when the caller
-    knows it (0 right after the table was recreated).
+def rebuild(store: Warehouse, apps: DataFrame, analysed: DataFrame) -> LoadResult:
+    """Full refresh: both tables anew, with banks from the registry and reviews numbered 1..N.
+
+    The stored tables stay in place until the new ones are complete.
     """
-    banks = store.read("banks")
-    m = stored_max if stored_max is not None else (store.read("reviews").agg(F.max("review_id")).first()[0] or 0)
-    facts = wh.renumber_facts(wh.prepare_fact_rows(analysed, banks), start=int(m) + 1)
+    banks = materialize(apps.sparkSession, wh.new_banks(apps), "new-banks")
+    return _load(store, analysed, banks, 1, replace_all=True)
+
+
+def _load(store: Warehouse, analysed: DataFrame, banks: DataFrame, start: int, fail_on_violation: bool = False,
+          replace_all: bool = False) -> LoadResult:
+    spark, inserted = analysed.sparkSession, Observation()
+    facts = wh.renumber_facts(wh.prepare_fact_rows(analysed, banks), start)
     if fail_on_violation:
         bad = wh.check_constraints(banks, facts).limit(1).collect()
         if bad:
             raise ValueError(f"fact rows break the schema rules, for example {bad[0].asDict()}")
-    store.append("reviews", facts)
-    after = store.read("reviews")
-    inserted = after.where(F.col("review_id") > m).count()
-    spark = after.sparkSession
-    materialize(spark, spark.range(1).select(F.lit(inserted).cast("long").alias("inserted_count")), "inserted-count")
+    facts = facts.observe(inserted, F.count("*").alias("inserted_count"))
+    if replace_all:
+        store.save(replaced={"banks": banks, "reviews": facts})
+    else:
+        store.save(appended={"reviews": facts})
+    count = inserted.get["inserted_count"]
+    materialize(spark, spark.range(1).select(F.lit(count).cast("long").alias("inserted_count")), "inserted-count")
     skipped = materialize(spark, wh.skipped_rows(analysed, banks), "skipped-reviews")
     checks = {name: materialize(spark, check, name) for name, check in verification_checks(store).items()}
-    return LoadResult(after, inserted, skipped, checks)
-
-
-def rebuild(store: Warehouse, apps: DataFrame, analysed: DataFrame) -> LoadResult:
-    """Full refresh: drop and recreate both tables, seed banks, load reviews 1..N."""
-    store.recreate("reviews")
-    store.recreate("banks")
-    store.append("banks", wh.new_banks(apps))
-    return append_reviews(store, analysed, stored_max=0)
+    return LoadResult(store.read("reviews"), count, skipped, checks)
 
 
 def rebuild_from_first(store: Warehouse, apps: DataFrame, paths: list[str]) -> LoadResult:
@@ -129,8 +132,8 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert registry banks missing from a copy of the stored bank table."""
     store = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    store.replace("banks", load(spark, tables_dir, "banks"))
-    store.append("banks", wh.banks_to_insert(store.read("banks"), load(spark, tables_dir, "apps")))
+    store.save({"banks": load(spark, tables_dir, "banks")})
+    store.save(appended={"banks": wh.banks_to_insert(store.read("banks"), load(spark, tables_dir, "apps"))})
     return store.read("banks")
 
 

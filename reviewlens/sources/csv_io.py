@@ -5,8 +5,10 @@ quotes every field that needs it and doubles inner quotes, writes a null as
 an empty unquoted field and the empty string as ``""``, keeps leading and
 trailing spaces, and writes dates as ``yyyy-MM-dd``; the reader honours quoted
 multi-line fields. Output is a directory of UTF-8 part files (one per task),
-each with its own header, written in parallel; a leading byte-order mark is
-accepted on read. Multi-line CSV cannot be split inside a file, which is one
+each with its own header, written in parallel. Writing again adds a new such
+directory and then lets it replace the earlier one in a single step (see
+``sources.datasets``). The reader takes these datasets as well as plain CSV
+files and folders, with or without a leading byte-order mark. Multi-line CSV cannot be split inside a file, which is one
 more reason the jobs hand data between stages as Parquet.
 """
 
@@ -17,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.schemas import ANALYSED_COLUMNS, ANALYSED_SCHEMA, CLEAN_COLUMNS
+from reviewlens.sources.datasets import Datasets
 
 # Texts read as missing, the usual spreadsheet and dataframe markers.
 NA_VALUES = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
              "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 BOM = "\ufeff"
+ROWS = "rows"
 
 _WRITE_OPTIONS = {
     "header": "true", "quoteAll": "false", "quote": '"', "escape": '"',
@@ -38,8 +42,10 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, columns: tuple[str, ...]) -> None:
-    """Replace whatever is at ``path`` with ``df[columns]`` as a CSV dataset."""
-    df.select(*columns).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    """Make ``df[columns]`` the CSV dataset at ``path``, in place of the one there."""
+    store = Datasets(df.sparkSession, path)
+    store.publish({ROWS: store.write(
+        ROWS, df.select(*columns), lambda rows, folder: rows.write.options(**_WRITE_OPTIONS).csv(folder))})
 
 
 def write_clean_csv(clean: DataFrame, path: str) -> None:
@@ -55,7 +61,7 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
 
     A path that does not exist raises ``AnalysisException`` (PATH_NOT_FOUND).
     """
-    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).csv(Datasets(spark, path).folders(ROWS) or path)
     return raw.toDF(*[c[1:] if c.startswith(BOM) else c for c in raw.columns])
 
 

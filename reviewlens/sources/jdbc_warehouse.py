@@ -14,10 +14,12 @@ Column names are created quoted in lower case, as Spark's JDBC writer does.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewlens.session import fresh_dir
 from reviewlens.sources.warehouse import TABLE_SCHEMAS
 
 # Declared database column types of the string and key columns.
@@ -92,9 +94,25 @@ class JdbcWarehouse:
         props = {**self.properties, "batchsize": str(self.batch_size), "createTableColumnTypes": COLUMN_TYPES[name]}
         df.select(*cols).write.jdbc(self.url, self._table(name), mode="append", properties=props)
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        self.recreate(name)
-        self.append(name, df)
+    def save(self, replaced: Mapping[str, DataFrame] | None = None,
+             appended: Mapping[str, DataFrame] | None = None) -> None:
+        """Replace tables by these rows, or add rows to them.
+
+        All rows are stored in the work folder before the first table changes,
+        so an error in working them out leaves the database as it was. Each
+        table is then written on its own; a database error in between can leave
+        some of them changed.
+        """
+        ready = []
+        for tables in (replaced, appended):
+            for name, rows in (tables or {}).items():
+                path = fresh_dir(self.spark, f"{name}-to-load")
+                rows.write.parquet(path)
+                ready.append((name, path, tables is replaced))
+        for name, path, anew in ready:
+            if anew:
+                self.recreate(name)
+            self.append(name, self.spark.read.parquet(path))
 
     def register_views(self) -> None:
         for name in TABLE_SCHEMAS:

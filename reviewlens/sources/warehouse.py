@@ -1,96 +1,32 @@
-"""A small bank/review warehouse stored as versioned Parquet tables.
+"""A small bank/review warehouse stored as Parquet tables.
 
-Each table lives under ``<root>/<name>/`` as numbered versions
-(``v000001``, ``v000002``, ...). Reading takes the newest committed version
-(one with Spark's ``_SUCCESS`` marker). "Drop and recreate" starts a new,
-empty version and "append" adds files to the current one, so a refresh never
-deletes earlier data and a failed write leaves the previous version readable.
-Old versions can be removed by whoever runs the storage.
-
-Tables can also be registered as temporary views for ``spark.sql`` checks.
+Both tables change together or not at all (see ``sources.datasets``): a load
+that fails leaves the stored rows readable.
 """
 
 from __future__ import annotations
 
-import os
-import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from reviewlens.schemas import BANKS_SCHEMA, REVIEWS_SCHEMA
+from reviewlens.sources.datasets import Datasets
 
 TABLE_SCHEMAS = {"banks": BANKS_SCHEMA, "reviews": REVIEWS_SCHEMA}
-_VERSION = re.compile(r"^v(\d{6,})$")
-
-
-class Warehouse:
-    """Versioned Parquet tables under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    # -- file system helpers (Hadoop API, so any shared storage works) -------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
-
-    def _versions(self, name: str) -> list[int]:
-        fs, p = self._fs_path(os.path.join(self.root, name))
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _version_path(self, name: str, version: int) -> str:
-        return os.path.join(self.root, name, f"v{version:06d}")
-
-    def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return self._version_path(name, versions[-1]) if versions else None
-
-    def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
-
-    # -- table operations ----------------------------------------------------
-    def schema(self, name: str) -> StructType:
-        return TABLE_SCHEMAS[name]
-
-    def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
-            raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.schema(self.schema(name)).parquet(path)
 
-    def recreate(self, name: str) -> str:
-        """Drop and recreate ``name`` as an empty table (a new version)."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        path = self._version_path(name, nxt)
-        self.spark.createDataFrame([], self.schema(name)).write.mode("errorifexists").parquet(path)
-        return path
 
-    def create_if_absent(self, name: str) -> str:
-        return self.current_path(name) or self.recreate(name)
+class Warehouse(Datasets):
+    """The tables ``banks`` and ``reviews`` with their declared columns, under one root folder."""
 
-    def append(self, name: str, df: DataFrame) -> None:
-        path = self.current_path(name)
-        if path is None:
-            path = self.recreate(name)
-        cols = [f.name for f in self.schema(name).fields]
-        df.select(*cols).write.mode("append").parquet(path)
+    def save(self, replaced: Mapping[str, DataFrame] | None = None,
+             appended: Mapping[str, DataFrame] | None = None) -> None:
+        """Replace tables by these rows, or add rows to them, in one step."""
+        def stored(tables: Mapping[str, DataFrame] | None) -> dict[str, str]:
+            return {name: self.write(name, rows.select(*TABLE_SCHEMAS[name].fieldNames()))
+                    for name, rows in (tables or {}).items()}
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Write ``df`` as a new version of ``name``."""
-        self.recreate(name)
-        self.append(name, df)
+        self.publish(stored(replaced), stored(appended))
 
     def register_views(self) -> None:
         """Expose the current tables as temporary views ``banks`` and ``reviews``."""
