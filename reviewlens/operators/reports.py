@@ -105,17 +105,21 @@ def top_themes(df: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("bank", "position", "identified_theme", "review_count").orderBy("bank", "position")
 
 
+def _by_theme(df: DataFrame, *figures: Column) -> DataFrame:
+    """Figures per bank and theme, from which all figures of a bank follow without reading its reviews again."""
+    return df.where(F.col("bank").isNotNull()).groupBy("bank", "identified_theme").agg(F.count("*").alias("n"), *figures)
+
+
+def _ranked_themes() -> Column:
+    """A bank's themes as structs (``order``, theme, count), most frequent first, ties by name; for :func:`_by_theme`."""
+    return F.array_sort(F.collect_list(F.when(F.col("identified_theme").isNotNull(), F.struct(
+        (-F.col("n")).alias("order"), F.col("identified_theme").alias("theme"), F.col("n").alias("count")))))
+
+
 def top_theme(df: DataFrame) -> DataFrame:
     """Most frequent non-null theme per bank, ties by name; General can win."""
-    banks = df.where(F.col("bank").isNotNull())
-    counts = (banks.where(F.col("identified_theme").isNotNull())
-              .groupBy("bank", "identified_theme").agg(F.count(F.lit(1)).alias("n")))
-    best = counts.groupBy("bank").agg(
-        F.min_by(F.struct("identified_theme", "n"), F.struct(-F.col("n"), F.col("identified_theme"))).alias("b"))
-    all_banks = banks.select("bank").distinct()
-    out = all_banks.join(best, "bank", "left")
-    return out.select("bank", F.col("b.identified_theme").alias("top_theme"),
-                      F.col("b.n").cast("bigint").alias("review_count")).orderBy("bank")
+    best = _by_theme(df).groupBy("bank").agg(F.get(_ranked_themes(), F.lit(0)).alias("b"))
+    return best.select("bank", F.col("b.theme").alias("top_theme"), F.col("b.count").alias("review_count")).orderBy("bank")
 
 
 def monthly_mean_score(df: DataFrame) -> DataFrame:
@@ -217,45 +221,31 @@ def rating_box_stats(df: DataFrame) -> DataFrame:
 
 def bank_insights(df: DataFrame) -> DataFrame:
     """Per bank: count, mean rating, positive/negative counts and shares, top 3 themes."""
-    banks = df.where(F.col("bank").isNotNull())
-    figures = banks.groupBy("bank").agg(
-        F.count(F.lit(1)).alias("total_reviews"),
-        F.avg("rating").alias("avg_rating"),
-        F.count_if(F.col("sentiment_label") == "positive").cast("bigint").alias("positive_count"),
-        F.count_if(F.col("sentiment_label") == "negative").cast("bigint").alias("negative_count"),
-    )
-    themes = top_themes(banks, 3).groupBy("bank").agg(
-        F.array_sort(F.collect_list(F.struct("position", "identified_theme", "review_count"))).alias("t"))
-    themes = themes.select("bank", F.transform("t", lambda x: F.struct(
-        x["identified_theme"].alias("theme"), x["review_count"].cast("bigint").alias("count"))).alias("top_themes"))
-    out = figures.join(themes, "bank", "left")
-    return out.select(
+    figures = _by_theme(df, F.sum("rating").alias("stars"), F.count("rating").alias("rated"),
+                        *(F.count_if(F.col("sentiment_label") == label).alias(label) for label in ("positive", "negative")))
+    banks = figures.groupBy("bank").agg(
+        F.sum("n").alias("total_reviews"), F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+        F.sum("positive").alias("positive_count"), F.sum("negative").alias("negative_count"),
+        F.slice(_ranked_themes(), 1, 3).alias("top"))
+    return banks.select(
         "bank", "total_reviews", "avg_rating",
         "positive_count", percent("positive_count", "total_reviews").alias("positive_pct"),
         "negative_count", percent("negative_count", "total_reviews").alias("negative_pct"),
-        F.coalesce(F.col("top_themes"), F.array().cast("array<struct<theme:string,count:bigint>>")).alias("top_themes"),
+        F.transform("top", lambda t: F.struct(t["theme"].alias("theme"), t["count"].alias("count"))).alias("top_themes"),
     ).orderBy("bank")
 
 
 def bank_summary(df: DataFrame) -> DataFrame:
     """Final per-bank scorecard, four figures rounded to 2 decimals (halves to even)."""
-    banks = df.where(F.col("bank").isNotNull())
-    figures = banks.groupBy("bank").agg(
-        F.count("review").alias("total_reviews"),
-        F.avg("rating").alias("avg_rating"),
-        F.avg("sentiment_score").alias("avg_sentiment"),
-        percent(F.count_if(F.col("sentiment_label") == "positive"), F.count(F.lit(1))).alias("pct_positive"),
-        percent(F.count_if(F.col("sentiment_label") == "negative"), F.count(F.lit(1))).alias("pct_negative"),
-    )
-    best = top_theme(banks).select("bank", "top_theme")
-    out = figures.join(best, "bank", "left")
-    return out.select(
-        "bank", F.col("total_reviews").cast("bigint").alias("total_reviews"),
-        round_half_even("avg_rating", 2).alias("avg_rating"),
-        round_half_even("avg_sentiment", 2).alias("avg_sentiment"),
-        round_half_even("pct_positive", 2).alias("pct_positive"),
-        round_half_even("pct_negative", 2).alias("pct_negative"),
-        "top_theme",
+    figures = _by_theme(df, *(F.count(c).alias(f"{c}_n") for c in ("review", "rating", "sentiment_score")),
+                        F.sum("rating").alias("stars"), F.sum("sentiment_score").alias("sentiment"),
+                        *(F.count_if(F.col("sentiment_label") == label).alias(label) for label in ("positive", "negative")))
+    mean = lambda total, n: round_half_even(F.try_divide(F.sum(total), F.sum(n)), 2)
+    share = lambda label: round_half_even(percent(F.sum(label), F.sum("n")), 2)
+    return figures.groupBy("bank").agg(
+        F.sum("review_n").alias("total_reviews"), mean("stars", "rating_n").alias("avg_rating"),
+        mean("sentiment", "sentiment_score_n").alias("avg_sentiment"), share("positive").alias("pct_positive"),
+        share("negative").alias("pct_negative"), F.get(_ranked_themes(), F.lit(0))["theme"].alias("top_theme"),
     ).orderBy("bank")
 
 

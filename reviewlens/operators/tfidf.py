@@ -16,10 +16,10 @@ For each bank separately (one plan for all banks, never a loop):
    vocabulary terms only.
 4. A keyword's score is the sum of its weights over the bank's documents.
 
-Term occurrences are exploded once and shuffled by (bank, document), so the
-per-document counts and norms need no further shuffle; document frequency
-comes from the same per-term totals that pick the vocabulary. The vocabulary has at
-most ``max_features`` rows per bank and is broadcast after a size check.
+The terms of a document are counted within its row, and its weights are worked
+out there too, from its group's vocabulary of at most ``max_features`` terms,
+which is broadcast after a size check. So documents are never shuffled; only the
+counts per group and term are, after partial aggregation.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS
+from reviewlens.functions.sizing import DEFAULT_MAX_BROADCAST_ROWS, is_small
 from reviewlens.functions.text import WORD_RUN, has_visible_char
 
 MAX_FEATURES = 50
@@ -48,54 +48,60 @@ def terms_column(words: Column) -> Column:
     return F.concat(words, pairs)
 
 
-def document_terms(docs: DataFrame, stops: list[str], group_col: str = "bank",
-                   doc_col: str = "review_id", text_col: str = "text") -> DataFrame:
-    """``(group, doc, term)`` occurrence rows; documents keep no term rows."""
+def count_terms(docs: DataFrame, stops: list[str], group_col: str = "bank", doc_col: str = "review_id",
+                text_col: str = "text") -> DataFrame:
+    """``group, doc, _terms``: each document's distinct terms with their number, as structs ``term, tf``."""
     words = docs.select(group_col, doc_col, words_column(F.col(text_col), stops).alias("_words"))
-    return words.select(group_col, doc_col, F.explode(terms_column(F.col("_words"))).alias("term"))
+    # Each step has a column of its own, so that none is worked out again for every term. For the same
+    # reason these lists are exploded as outer ones: else a filter on their size would repeat all steps.
+    ordered = words.select(group_col, doc_col, F.sort_array(terms_column(F.col("_words"))).alias("_all"))
+    distinct = ordered.withColumn("_distinct", F.array_distinct("_all"))
+    # In sorted order, a term's occurrences end where the next term begins.
+    start = lambda i: F.coalesce(F.array_position("_all", F.get("_distinct", i)), F.size("_all") + 1)
+    return distinct.select(group_col, doc_col, F.transform("_distinct", lambda term, i: F.struct(
+        term.alias("term"), (start(i + 1) - start(i)).alias("tf"))).alias("_terms"))
 
 
-def _maybe_broadcast(small: DataFrame, bound: int | None) -> DataFrame:
-    return F.broadcast(small) if bound is not None and bound <= DEFAULT_MAX_BROADCAST_ROWS else small
+def vocabulary(docs: DataFrame, stops: list[str], group_col: str = "bank", doc_col: str = "review_id",
+               text_col: str = "text", max_features: int = MAX_FEATURES) -> DataFrame:
+    """``(group, term, total_count, position)``: the top terms by total count."""
+    counted = count_terms(docs, stops, group_col, doc_col, text_col)
+    return _top_terms(counted, group_col, max_features).drop("_df").orderBy(group_col, "position")
+
+
+def _top_terms(counted: DataFrame, group_col: str, max_features: int) -> DataFrame:
+    found = counted.select(group_col, F.explode_outer("_terms").alias("t")).where("t is not null")
+    stats = found.groupBy(group_col, "t.term").agg(
+        F.sum("t.tf").alias("total_count"), F.count("*").alias("_df"))
+    rank = Window.partitionBy(group_col).orderBy(F.col("total_count").desc(), F.col("term").asc())
+    return stats.withColumn("position", F.row_number().over(rank).cast("int")).where(F.col("position") <= max_features)
 
 
 def tfidf_weights(docs: DataFrame, stops: list[str], group_col: str = "bank", doc_col: str = "review_id",
-                  text_col: str = "text", max_features: int = MAX_FEATURES,
-                  n_groups: int | None = None) -> DataFrame:
+                  text_col: str = "text", max_features: int = MAX_FEATURES) -> DataFrame:
     """``(group, doc, term, weight)`` for every vocabulary term of every document.
 
     ``docs`` holds one row per document: the group, a unique document id and
-    the text; every row counts in its group's ``n``. The vocabulary and idf
-    tables have at most ``max_features * n_groups`` rows and are broadcast
-    when that bound is small; ``n_groups`` is counted from ``docs`` when not
-    given, so pass a materialised ``docs``.
+    the text; every row counts in its group's ``n``.
     """
-    if n_groups is None:
-        n_groups = docs.select(group_col).distinct().count()
-    bound = max_features * n_groups
-    n_docs = docs.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    # Terms are exploded before the one shuffle by (bank, document); the
-    # per-document counts and norms then need no further shuffle.
-    occ = document_terms(docs, stops, group_col, doc_col, text_col).repartition(group_col, doc_col)
-    tf = occ.groupBy(group_col, doc_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-    stats = tf.groupBy(group_col, "term").agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("_df"))
-    rank = Window.partitionBy(group_col).orderBy(F.col("total_count").desc(), F.col("term").asc())
-    vocab = stats.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") <= max_features)
-    idf = vocab.join(n_docs, group_col).select(
-        group_col, "term", (F.log((F.lit(1.0) + F.col("_n")) / (F.lit(1.0) + F.col("_df"))) + F.lit(1.0)).alias("idf"))
-    raw = tf.join(_maybe_broadcast(idf, bound), [group_col, "term"]).withColumn("_raw", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(group_col, doc_col)))
-    return raw.select(group_col, doc_col, "term", (F.col("_raw") / norm).alias("weight"))
-
-
-def vocabulary(docs: DataFrame, stops: list[str], group_col: str = "bank", doc_col: str = "review_id",
-               text_col: str = "text", max_features: int = MAX_FEATURES) -> DataFrame:
-    """``(group, term, total_count, position)``: the top terms by total count."""
-    occ = document_terms(docs, stops, group_col, doc_col, text_col)
-    totals = occ.groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("total_count"))
-    rank = Window.partitionBy(group_col).orderBy(F.col("total_count").desc(), F.col("term").asc())
-    return (totals.withColumn("position", F.row_number().over(rank).cast("int"))
-            .where(F.col("position") <= max_features).orderBy(group_col, "position"))
+    return weigh_terms(count_terms(docs, stops, group_col, doc_col, text_col), group_col, doc_col, max_features)
+
+
+def weigh_terms(counted: DataFrame, group_col: str = "bank", doc_col: str = "review_id",
+                max_features: int = MAX_FEATURES) -> DataFrame:
+    """:func:`tfidf_weights` from :func:`count_terms`, which is read three times; store it to count terms once."""
+    n_docs = counted.groupBy(group_col).agg(F.count("*").alias("_n"))
+    idf = F.log((F.lit(1.0) + F.col("_n")) / (F.lit(1.0) + F.col("_df"))) + F.lit(1.0)
+    known = _top_terms(counted, group_col, max_features).join(n_docs, group_col).groupBy(group_col).agg(
+        F.map_from_entries(F.collect_list(F.struct("term", idf.alias("idf")))).alias("_idf"))
+    small = is_small(counted.select(group_col).distinct(), DEFAULT_MAX_BROADCAST_ROWS // max_features)
+    raw = counted.join(F.broadcast(known) if small else known, group_col).select(
+        group_col, doc_col, F.expr("transform(filter(_terms, t -> map_contains_key(_idf, t.term)), "
+                                   "t -> struct(t.term as term, t.tf * _idf[t.term] as raw))").alias("_raw"))
+    norm = F.expr("sqrt(aggregate(_raw, 0D, (s, t) -> s + t.raw * t.raw))")
+    found = raw.select(group_col, doc_col, norm.alias("_norm"), F.explode_outer("_raw").alias("t"))
+    return found.where("t is not null").select(
+        group_col, doc_col, "t.term", (F.col("t.raw") / F.col("_norm")).alias("weight"))
 
 
 def top_keywords(weights: DataFrame, group_col: str = "bank", top_n: int = TOP_N) -> DataFrame:

@@ -11,10 +11,10 @@ exactly-once file sink, so a stop and restart at any point gives the same
 final rows with no repeats or losses.
 
 The per-key step is a small pandas function over the rows of one key in one
-batch; all parsing, joining and date work stays in Spark expressions. All
-rows of one key within a micro-batch are handled by one task, but the
-function walks them in Arrow chunks and keeps only the lowest sequence seen,
-so its memory stays bounded however popular the text is.
+batch; all parsing, joining and date work stays in Spark expressions. Before
+the shuffle, each task keeps only the first row per key of every few thousand
+rows, so a text that makes up much of a batch is reduced where it is read and
+leaves little to the one task that decides its key.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.functions.columns import utc_date
+from reviewlens.functions.sizing import broadcast_if_small
 from reviewlens.schemas import STORE_RECORD_SCHEMA
 
 # Ship the per-key function by value, so Python workers need not import this package.
@@ -40,6 +41,12 @@ OUTPUT_SCHEMA = "ingest_seq long, review string, rating int, date date, bank str
 STATE_SCHEMA = "seen boolean"
 
 
+def _first_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lowest sequence of each key within each chunk of rows."""
+    for rows in batches:
+        yield rows.sort_values("ingest_seq").drop_duplicates(["_key", "bank"])
+
+
 def _first_per_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
         for _ in batches:
@@ -58,12 +65,12 @@ def _first_per_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def clean_stream(records: DataFrame, apps: DataFrame, source: str = SOURCE) -> DataFrame:
     """Streaming clean rows from a stream of store records and the static registry."""
-    registry = F.broadcast(apps.select("app_id", "bank"))
+    registry = broadcast_if_small(apps.select("app_id", "bank"))
     rows = records.select("ingest_seq", "app_id", "content", "score", "at").join(registry, "app_id")
     shaped = rows.select(
         "ingest_seq", F.col("content").alias("review"), F.col("score").cast("int").alias("rating"),
         utc_date("at").alias("date"), "bank", F.lit(source).alias("source"), F.col("content").alias("_key"))
-    return shaped.groupBy("_key", "bank").applyInPandasWithState(
+    return shaped.mapInPandas(_first_rows, shaped.schema).groupBy("_key", "bank").applyInPandasWithState(
         _first_per_key, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

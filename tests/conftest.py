@@ -36,3 +36,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    """A larger copy, for what is learnt from many rows."""
+    return os.path.join(data_root(), "sf0.01")
