@@ -4,6 +4,9 @@ The vocabulary is a trie. Each state knows where to go when the next symbol has
 no edge (its failure link) and how many pieces that completes. Folding these
 links into a full transition table leaves one table step per symbol, so
 counting takes time linear in the text and no piece is ever built.
+
+Some pieces only fit the end of a word, and only they do. A word's last byte is
+therefore another symbol than the same byte elsewhere.
 """
 
 from __future__ import annotations
@@ -18,18 +21,20 @@ from pyspark.sql import DataFrame
 
 from reviewlens.llm.words import NON_SPACE, scan, slices
 
-WORD_END = 256
-_SYMBOLS = 257
+BYTES = 256  # added to the last byte of a word
 
 
 class Automaton(NamedTuple):
-    """Next state and completed pieces for each state and symbol, flattened.
+    """Next state and completed pieces for each state and byte, flattened.
 
     State 0 is the start of a piece, state 1 that of a word with no match.
+    ``last`` is the number of pieces that a word's last byte completes, 0 where
+    it does not fit.
     """
 
     following: np.ndarray
     pieces: np.ndarray
+    last: np.ndarray
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -40,42 +45,49 @@ def _byte_of_character() -> dict[str, int]:
 
 
 def vocabulary(tokenizer_json: str, end_mark: str = "</w>") -> list[list[int]]:
-    """Pieces of a byte-level tokenizer file as symbols; ``end_mark`` becomes ``WORD_END``."""
+    """Pieces of a byte-level tokenizer file as symbols; ``end_mark`` adds 256 to the byte before it."""
     to_byte, out = _byte_of_character(), []
     for piece in json.loads(tokenizer_json)["model"]["vocab"]:
         ends = piece.endswith(end_mark)
         body = piece[:len(piece) - len(end_mark)] if ends else piece
         if body and all(c in to_byte for c in body):
-            out.append([to_byte[c] for c in body] + [WORD_END] * ends)
+            out.append([*(to_byte[c] for c in body[:-1]), to_byte[body[-1]] + BYTES * ends])
     return out
 
 
 def build_automaton(pieces: list[list[int]]) -> Automaton:
-    """The automaton of a vocabulary whose symbols are bytes and ``WORD_END``.
+    """The automaton of a vocabulary whose symbols are bytes, plus 256 for the last byte of a word.
 
     States are visited by depth. A state whose string is a piece pops that
     piece and restarts; any other state does what its parent would do on the
     last symbol, which may pop several pieces.
     """
     edges: list[dict[int, int]] = [{}, {}]
+    closing: list[list[int]] = [[], []]
     is_piece, depth = [False, False], [0, 0]
     for piece in pieces:
-        state = 0
-        for symbol in piece:
+        state, ends = 0, piece[-1] >= BYTES
+        for symbol in piece[:len(piece) - ends]:
             if symbol not in edges[state]:
                 edges[state][symbol] = len(edges)
                 edges.append({})
+                closing.append([])
                 is_piece.append(False)
                 depth.append(depth[state] + 1)
             state = edges[state][symbol]
-        is_piece[state] = True
-    following = np.ones((len(edges), _SYMBOLS), np.int32)
-    popped = np.zeros((len(edges), _SYMBOLS), np.int16)
+        if ends:
+            closing[state].append(piece[-1] - BYTES)
+        else:
+            is_piece[state] = True
+    following = np.ones((len(edges), BYTES), np.int32)
+    popped, last = np.zeros((len(edges), BYTES), np.int16), np.zeros((len(edges), BYTES), np.int16)
     failure, at_failure = np.ones(len(edges), np.int32), np.zeros(len(edges), np.int16)
     for state in sorted(range(len(edges)), key=depth.__getitem__):
         if state > 1:
             following[state] = following[failure[state]]
             popped[state] = popped[failure[state]] + at_failure[state]
+            after = last[failure[state]]
+            last[state] = np.where(after > 0, after + at_failure[state], 0)
         for symbol, child in edges[state].items():
             if is_piece[child]:
                 failure[child], at_failure[child] = 0, 1
@@ -83,7 +95,8 @@ def build_automaton(pieces: list[list[int]]) -> Automaton:
                 failure[child], at_failure[child] = following[state, symbol], popped[state, symbol]
         for symbol, child in edges[state].items():
             following[state, symbol], popped[state, symbol] = child, 0
-    return Automaton(following.reshape(-1), popped.reshape(-1))
+        last[state, closing[state]] = 1
+    return Automaton(following.reshape(-1), popped.reshape(-1), last.reshape(-1))
 
 
 def count_words(automaton: Automaton, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,19 +106,16 @@ def count_words(automaton: Automaton, data: np.ndarray, starts: np.ndarray, ends
     """
     length = ends - starts
     order = np.argsort(-length, kind="stable")
-    place, left = starts[order], length[order]
+    place, before_last = starts[order], length[order] - 1
     state, total = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
-    going = len(order)
-    for step in range(int(length.max(initial=-1)) + 1):
-        going = int(np.searchsorted(-left[:going], -step, "right"))
-        inside = int(np.searchsorted(-left[:going], -step, "left"))
-        symbol = np.full(going, WORD_END, np.int64)
-        symbol[:inside] = data[place[:inside] + step]
-        at = state[:going] * _SYMBOLS + symbol
+    for step in range(int(length.max(initial=1)) - 1):
+        going = int(np.searchsorted(-before_last, -step, "left"))
+        at = state[:going] * BYTES + data[place[:going] + step]
         total[:going] += automaton.pieces[at]
         state[:going] = automaton.following[at]
+    last = automaton.last[state * BYTES + data[place + before_last]]
     out = np.empty(len(order), np.int64)
-    out[order] = np.where(state == 1, 1, total + 1)
+    out[order] = np.where(last == 0, 1, total + last)
     return out
 
 
