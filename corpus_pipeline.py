@@ -3,6 +3,12 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame that is
 written as Parquet and read again as the next stage's documents. All but the
 last return the columns of ``documents``.
+
+All stages take whole texts of any length. A text that is null or empty is
+harmless, unlike any other, uncontaminated and without personal data, so it stays
+as it is until it is packed as its end token alone. Of repeated texts the document
+with the smallest id stays. Further columns are kept, whatever their names. An
+empty table stays empty.
 """
 
 from __future__ import annotations

@@ -25,12 +25,15 @@ LAYOUTS = {
     ("prompt", "response"): "array(named_struct('role', 'user', 'text', prompt), named_struct('role', 'assistant', 'text', response))",
     ("question", "answer"): "array(named_struct('role', 'user', 'text', question), named_struct('role', 'assistant', 'text', answer))",
     ("instruction", "output"): "array(named_struct('role', 'user', 'text', instruction), named_struct('role', 'assistant', 'text', output))",
+    ("instruction", "context", "response"):
+        "array(named_struct('role', 'user', 'text', concat_ws('\n\n', instruction, nullif(context, ''))), named_struct('role', 'assistant', 'text', response))",
     ("instruction", "input", "output"):
         "array(named_struct('role', 'user', 'text', concat_ws('\n\n', instruction, nullif(input, ''))), named_struct('role', 'assistant', 'text', output))",
     ("system", "prompt", "response"):
         "array(named_struct('role', 'system', 'text', system), named_struct('role', 'user', 'text', prompt), named_struct('role', 'assistant', 'text', response))",
 }
-# Role names of some layouts in canonical form.
+# Layouts with role names of their own, and these in canonical form.
+RENAMED = {("conversations.from", "conversations.value")}
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
@@ -48,24 +51,32 @@ def fingerprint(paths: tuple[str, ...] | list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
 
 
-_MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS.items()}
-_KNOWN = {path for paths in LAYOUTS for path in paths}
+_MAPPINGS = {fingerprint(paths): paths for paths in LAYOUTS}
+
+
+def layout_of(schema: T.StructType) -> tuple[str, ...]:
+    """The layout that fits a table: the one with the most fields, if the table has those of several."""
+    paths = set(field_paths(schema))
+    whole = _MAPPINGS.get(fingerprint(list(paths)))
+    fitting = [whole] if whole else [layout for layout in LAYOUTS if paths >= set(layout)]
+    if not fitting:
+        raise ValueError(f"no layout has the fields {sorted(paths)}")
+    return max(fitting, key=len)
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
     """``conv_id, turn, role, text`` rows of a table in any known layout.
 
-    ``records`` has ``conv_id`` and the fields of one of ``LAYOUTS``. Fields
-    that no layout uses are ignored; a mix of fields that fits no layout is an
-    error. Null texts and roles become empty, a null list has no turns.
+    ``records`` has ``conv_id`` and the fields of one of ``LAYOUTS``; more
+    fields do no harm. Of several layouts that fit, the one with the most fields
+    counts. A table that fits none is an error. Null texts and roles become
+    empty, a null list has no turns.
     """
-    paths = [p for p in field_paths(records.schema) if p in _KNOWN]
-    turns = _MAPPINGS.get(fingerprint(paths))
-    if turns is None:
-        raise ValueError(f"no layout has the fields {sorted(paths)}")
-    first = F.col("turn").cast("long") if "turn" in paths else F.lit(0).cast("long")
+    layout = layout_of(T.StructType([f for f in records.schema if f.name != "conv_id"]))
+    turns = LAYOUTS[layout]
+    first = F.col("turn").cast("long") if "turn" in layout else F.lit(0).cast("long")
     role = F.coalesce(F.col("m.role"), F.lit(""))
-    for name, canonical in ROLES.items():
+    for name, canonical in ROLES.items() if layout in RENAMED else ():
         role = F.when(F.col("m.role") == name, canonical).otherwise(role)
     return (records.select("conv_id", first.alias("first"), F.posexplode(F.expr(
         f"cast({turns} as array<struct<role:string,text:string>>)")).alias("at", "m"))

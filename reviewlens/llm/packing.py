@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -78,6 +79,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.controls = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self._forget()
 
     def _forget(self) -> None:
@@ -113,10 +115,24 @@ class WordTokenizer:
         return ids, ends[words.bounds]
 
 
+    def read_controls(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokenize the texts that name a control token anew, so that the name becomes that token."""
+        named = np.zeros(len(texts), bool)
+        for control in self.controls:
+            named |= pc.match_substring(texts, control).fill_null(False).to_numpy(zero_copy_only=False)
+        if not named.any():
+            return ids, bounds
+        parts, self.tokenizer.encode_special_tokens = np.split(ids, bounds[1:-1]), False
+        for row in np.flatnonzero(named):
+            parts[row] = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32)
+        self.tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(part) for part in parts])))
+
+
 _LOADED: dict[int, WordTokenizer] = {}
 
 
-def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, controls_as_text: bool = True) -> DataFrame:
     """``doc_id, place, ids``: curve place and token ids (little-endian 32-bit) with ``end_id`` last."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     stops = byte_set((0x2C, 0x2C), (0x2E, 0x2E))
@@ -128,6 +144,8 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
         for batch in slices(batches):
             words = scan(batch.column("text"), NON_SPACE, stops)
             ids, bounds = _LOADED[name].encode(words)
+            if not controls_as_text:
+                ids, bounds = _LOADED[name].read_controls(batch.column("text"), ids, bounds)
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             offsets = (4 * (bounds + np.arange(len(bounds)))).astype(np.int32)
             blobs = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
@@ -138,7 +156,8 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, place long, ids binary")
 
 
-def pack(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_id: int = 2,
+         controls_as_text: bool = True) -> DataFrame:
     """Cut tokenized documents into sequences of at most ``length`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; a null or empty text is its end token
@@ -147,9 +166,13 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_id: int =
     the curve, ties by ``doc_id``, and are cut where a sequence is full. What
     remains at the end of a range of the curve goes into sequences whose
     lengths are powers of two, so no sequence needs padding.
+
+    A text may hold the name of one of the tokenizer's control tokens. By
+    default that is text like any other and cannot end a document early; without
+    ``controls_as_text`` it becomes the control token.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    stored = materialize(docs.sparkSession, tokenized(docs, tokenizer_json, end_id), "tokens")
+    stored = materialize(docs.sparkSession, tokenized(docs, tokenizer_json, end_id, controls_as_text), "tokens")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = stored.repartitionByRange(ranges, "place", "doc_id").sortWithinPartitions("place", "doc_id")
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]

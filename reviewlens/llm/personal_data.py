@@ -218,16 +218,17 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     Overlapping spans become one mark, named for the first. Texts without
     spans, null texts and all other columns stay as they are.
     """
+    spans = "_".join(["spans", *docs.columns])  # a name that no column has
     hits = found.where(F.size("spans") > 0).select(
         F.col("doc_id"), F.array_sort(F.transform("spans", lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("redacted_spans"))
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias(spans))
 
     def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([None if s is None or t is None else _marked(t, s) for t, s in zip(texts, spans)], dtype=object)
 
     mark = F.pandas_udf(cleaned, "string")
     return (docs.join(hits, "doc_id", "left")
-            .withColumn("text", F.when(F.col("redacted_spans").isNotNull(), mark("text", "redacted_spans")).otherwise(F.col("text")))
+            .withColumn("text", F.when(F.col(spans).isNotNull(), mark("text", spans)).otherwise(F.col("text")))
             .select(docs.columns))
 
 

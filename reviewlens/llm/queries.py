@@ -83,7 +83,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
     """
-    return pack(read_table(spark, tables_dir, "documents"), tokenizer_json()).drop("ids")
+    return pack(read_table(spark, tables_dir, "documents"), tokenizer_json(), controls_as_text=False).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ def test_round_trip_of_texts_full_of_marks(spark):
     ("prompt string, completion string", ("q", "a")),
     ("instruction string, input string, output string", ("q", "", "a")),
     ("question string, answer string, note string", ("q", "a", "extra")),
+    ("instruction string, input string, output string, text string", ("q", "", "a", "both")),
+    ("instruction string, context string, response string, category string", ("q", "", "a", "open")),
 ])
 def test_layouts_give_the_same_turns(spark, kind, value):
     row = (1, *value) if isinstance(value, tuple) else (1, value)
@@ -43,6 +45,11 @@ def test_layouts_give_the_same_turns(spark, kind, value):
     assert [tuple(r) for r in got] == [(1, 0, "user", "q"), (1, 1, "assistant", "a")]
 
 
+def test_stored_roles_stay_as_they_are(spark):
+    rows = spark.createDataFrame([(1, 0, "human", "q"), (1, 1, "model", "a")], "conv_id long, turn int, role string, text string")
+    assert [r.role for r in canonical_turns(rows).orderBy("turn").collect()] == ["human", "model"]
+
+
 def test_unknown_layout(spark):
     with pytest.raises(ValueError):
         canonical_turns(spark.createDataFrame([(1, "x")], "conv_id long, body string"))

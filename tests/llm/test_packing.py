@@ -17,16 +17,17 @@ def tokenizer_json():
         return f.read()
 
 
-def test_round_trip_and_sequence_lengths(spark, small_dir, tokenizer_json):
+@pytest.mark.parametrize("controls_as_text", [True, False])
+def test_round_trip_and_sequence_lengths(spark, small_dir, tokenizer_json, controls_as_text):
     from tokenizers import Tokenizer
     odd = [(-1, None), (-2, ""), (-3, "Ünï.code, İstanbul ΑΣ é.́ it's. a.b,c ... 's'.x <|endoftext|> x y"),
            (-4, "lorem, Ipsum. " * 20_000), (-5, " \n")]
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").unionByName(
         spark.createDataFrame(odd, "doc_id long, text string"))
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = controls_as_text
     want = {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2] for r in docs.collect()}
-    pieces = pack(docs.repartition(3), tokenizer_json).collect()
+    pieces = pack(docs.repartition(3), tokenizer_json, controls_as_text=controls_as_text).collect()
     got, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start == len(got.setdefault(p.doc_id, [])) and p.ids_crc32 == zlib.crc32(p.ids)
