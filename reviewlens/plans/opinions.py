@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import cleaning, opinions, sentiment
+from reviewlens.operators import cleaning, complaints, opinions, sentiment
 from reviewlens.plans.common import load, materialize
 
 
@@ -29,3 +29,17 @@ def drivers_and_pain_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = opinions.theme_sentences(load(spark, tables_dir, "analysed_reviews"), load(spark, tables_dir, "taxonomy"))
     found = materialize(spark, found, "theme-sentences")
     return opinions.drivers_and_pain_points(_scored(spark, tables_dir, found, "id", "sentence"))
+
+
+def reply_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether reviewers change their stars after the bank replies, beside those who got no reply."""
+    columns = ("app_id", "review_uid", "ingest_seq", "score", "at", "replied_at", "bank")
+    return complaints.reply_effect(cleaning.registered_rows(
+        load(spark, tables_dir, "store_dump"), load(spark, tables_dir, "apps"), columns))
+
+
+def complaint_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks with far more one-star reviews of a bank than usual, and what they were about."""
+    columns = ("app_id", "review_uid", "ingest_seq", "score", "at", "content", "bank")
+    rows = cleaning.registered_rows(load(spark, tables_dir, "store_dump"), load(spark, tables_dir, "apps"), columns)
+    return complaints.complaint_surges(rows, load(spark, tables_dir, "taxonomy"))
