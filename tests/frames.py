@@ -49,8 +49,8 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _key(row):
-    return tuple((x is None, repr(x) if not isinstance(x, (int, float)) else "", x if isinstance(x, (int, float))
-                  and not isinstance(x, bool) else 0) for x in row)
+    return tuple((x is None, repr(x) if not isinstance(x, (int, float)) else "", x if isinstance(x, (int, float)) else 0)
+                 for x in row)
 
 
 def _close(a, b) -> bool:
