@@ -103,7 +103,8 @@ def _improved(spark: SparkSession, blocks: DataFrame, codebooks: np.ndarray) ->
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used].tolist(), pa.list_(pa.int64()))],
                                          names=["entry", "sums"])
 
-    places = blocks.mapInArrow(run, "entry long, sums array<long>").select("entry", F.posexplode("sums").alias("place", "s"))
+    places = blocks.mapInArrow(run, "entry long, sums array<long>").select(
+        "entry", F.posexplode("sums").alias("place", "s"))
     totals = places.groupBy("entry", "place").agg(F.sum("s").alias("s")).toArrow()  # at most as large as the codebooks
     sums = np.zeros((parts * entries, width + 1), np.int64)
     sums[totals.column("entry").to_numpy(), totals.column("place").to_numpy()] = totals.column("s").to_numpy()

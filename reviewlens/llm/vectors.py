@@ -18,7 +18,8 @@ def whole_vectors(vectors: DataFrame, *columns: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     whole = vectors.select(*columns, F.col("embedding").cast("array<double>").alias("embedding")).where(
         F.col("embedding").isNotNull()).where(finite & (F.size("embedding") > 0))
-    length = whole.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    lengths = whole.groupBy(F.size("embedding").alias("length")).count()
+    length = lengths.orderBy(F.desc("count"), F.desc("length")).first()
     return whole.where(F.size("embedding") == (length["length"] if length else 0))
 
 
