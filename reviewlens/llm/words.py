@@ -136,15 +136,6 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), bounds
 
 
-def run_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of word runs of any length, given by their first word and the word after their last."""
-    size = len(words.hashes)
-    power, inverse = _powers(max(PIECE, 1 << size.bit_length()))
-    total = np.zeros(size + 1, np.uint64)
-    np.cumsum(words.hashes * power[:size], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each part hold about 4 MB, one text at least."""
     for batch in batches:
