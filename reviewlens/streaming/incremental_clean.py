@@ -10,11 +10,10 @@ store (use the RocksDB provider for large key sets); the sink is Spark's
 exactly-once file sink, so a stop and restart at any point gives the same
 final rows with no repeats or losses.
 
-The per-key step is a small pandas function over the rows of one key in one
-batch; all parsing, joining and date work stays in Spark expressions. Before
-the shuffle, each task keeps only the first row per key of every few thousand
-rows, so a text that makes up much of a batch is reduced where it is read and
-leaves little to the one task that decides its key.
+Each micro-batch is first reduced to one row per key, in Arrow columns and
+many keys at a time; Spark's streaming deduplication then drops the keys of
+earlier batches. Rows are also reduced where they are read, so a text that
+makes up much of a batch leaves little to the one task that decides its key.
 """
 
 from __future__ import annotations
@@ -22,45 +21,49 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.functions.columns import utc_date
 from reviewlens.functions.sizing import broadcast_if_small
 from reviewlens.schemas import STORE_RECORD_SCHEMA
 
-# Ship the per-key function by value, so Python workers need not import this package.
+# Ship the functions on rows by value, so Python workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SOURCE = "Google Play"
-OUTPUT_SCHEMA = "ingest_seq long, review string, rating int, date date, bank string, source string"
-STATE_SCHEMA = "seen boolean"
+KEYS = ["review", "bank"]
+ROWS_AT_ONCE = 100_000
 
 
-def _first_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The lowest sequence of each key within each chunk of rows."""
-    for rows in batches:
-        yield rows.sort_values("ingest_seq").drop_duplicates(["_key", "bank"])
+def _lowest(rows: pa.Table) -> pa.Table:
+    """The row with the lowest sequence of each key; null texts are one key."""
+    rows = rows.sort_by("ingest_seq")
+    places = rows.select(KEYS).append_column("place", pa.array(np.arange(len(rows))))
+    return rows.take(places.group_by(KEYS, use_threads=False).aggregate([("place", "min")])["place_min"])
 
 
-def _first_per_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[[pdf["ingest_seq"].idxmin()]]
-            if best is None or int(row["ingest_seq"].iloc[0]) < int(best["ingest_seq"].iloc[0]):
-                best = row
-    state.update((True,))
-    if best is not None and best["review"].notna().all() and best["rating"].notna().all():
-        yield best[["ingest_seq", "review", "rating", "date", "bank", "source"]]
+def _first_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _lowest(pa.Table.from_batches([batch])).to_batches()
+
+
+def _first_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest row of each key among all rows of a task, which holds one row per key and some new ones."""
+    held, count, most = [], 0, ROWS_AT_ONCE
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count > most:
+            held = _lowest(pa.Table.from_batches(held)).to_batches()
+            count = sum(b.num_rows for b in held)
+            most = max(ROWS_AT_ONCE, 2 * count)
+    if held:
+        yield from _lowest(pa.Table.from_batches(held)).to_batches(ROWS_AT_ONCE)
 
 
 def clean_stream(records: DataFrame, apps: DataFrame, source: str = SOURCE) -> DataFrame:
@@ -69,9 +72,10 @@ def clean_stream(records: DataFrame, apps: DataFrame, source: str = SOURCE) -> D
     rows = records.select("ingest_seq", "app_id", "content", "score", "at").join(registry, "app_id")
     shaped = rows.select(
         "ingest_seq", F.col("content").alias("review"), F.col("score").cast("int").alias("rating"),
-        utc_date("at").alias("date"), "bank", F.lit(source).alias("source"), F.col("content").alias("_key"))
-    return shaped.mapInPandas(_first_rows, shaped.schema).groupBy("_key", "bank").applyInPandasWithState(
-        _first_per_key, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        utc_date("at").alias("date"), "bank", F.lit(source).alias("source"))
+    firsts = (shaped.mapInArrow(_first_per_batch, shaped.schema).repartition(*KEYS)
+              .mapInArrow(_first_per_task, shaped.schema))
+    return firsts.dropDuplicates(KEYS).dropna(subset=["review", "rating"])
 
 
 def start_incremental_clean(spark: SparkSession, landing_dir: str, apps: DataFrame, sink_dir: str,

@@ -88,3 +88,23 @@ def test_incremental_clean_keeps_first_record_across_batches(spark):
     got = sorted((r["ingest_seq"], r["review"], r["rating"], r["bank"], r["date"]) for r in spark.read.parquet(sink).collect())
     assert got == [(1, "good", 5, "A", dt.date(2024, 5, 6)), (6, "good", 3, "B", dt.date(2024, 5, 6)),
                    (8, "Good", 4, "A", dt.date(2024, 5, 6))]
+
+
+def test_incremental_clean_reduces_many_texts_at_a_time(spark, capsys, monkeypatch):
+    """Made-up rows: 3,000 texts of one or two banks, each three times, in batches that are reduced in between."""
+    import pyarrow as pa
+
+    from reviewlens.schemas import STORE_RECORD_SCHEMA
+    from reviewlens.streaming import incremental_clean
+    monkeypatch.setattr(incremental_clean, "ROWS_AT_ONCE", 500)
+    rows = [{"ingest_seq": 9_000 - i, "review": None if i % 3_000 == 7 else f"text {i % 3_000}", "bank": "AB"[i % 2]}
+            for i in range(9_000)]
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 700]) for i in range(0, 9_000, 700)]
+    got = [r for b in incremental_clean._first_per_task(iter(batches)) for r in b.to_pylist()]
+    assert sorted(got, key=lambda r: -r["ingest_seq"]) == rows[6_000:]
+
+    records = spark.readStream.schema(STORE_RECORD_SCHEMA).parquet(tempfile.mkdtemp(prefix="stream-plan-"))
+    apps = spark.createDataFrame([("a1", "A")], "app_id string, bank string")
+    incremental_clean.clean_stream(records, apps).explain()
+    plan = capsys.readouterr().out
+    assert "Deduplicate" in plan and "FlatMapGroups" not in plan
