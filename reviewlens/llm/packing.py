@@ -210,7 +210,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 4096, end_id: int =
                 filled += len(ids) // 4
                 while filled >= length:
                     rows += cut(length)
-                if len(rows) >= 2000:
+                if len(rows) >= 500:
                     yield table(rows)
                     rows = []
             if rows:

@@ -15,8 +15,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 20
-SLICE_BYTES = 4 << 20
+# Working arrays take some twenty times the bytes of the texts at hand, in every Python worker.
+PIECE = 1 << 18
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -146,7 +147,7 @@ def run_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each part hold about 4 MB, one text at least."""
+    """Cut batches so that the texts of each part hold about 1 MB, one text at least."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         low = 0
