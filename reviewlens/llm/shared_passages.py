@@ -1,10 +1,13 @@
 """Passages that documents share, exactly or with small edits, by collinear chaining.
 
 Texts are sampled to seeds: of every ten neighbouring five-word runs the one
-with the smallest hash. Seeds that two documents have in common are matches. A
-passage is a chain of matches in the same order in both documents; the best
-chain pays for the seeds it skips and is found with a Fenwick tree. It is cut
-where the texts differ for long, and each stretch is a passage by itself.
+with the smallest hash. A stretch reaches from one seed to another some thirty
+words on. Documents meet where they hold stretches with the same two ends, so a
+line that is frequent by itself brings nobody together. Equal stretches form a
+class, whose members are linked with one of them; classes with the same ends are
+compared until all that are alike are joined. Links in the same order in
+both documents form chains, found with a Fenwick tree, and links of a chain that
+overlap are one passage.
 """
 
 from __future__ import annotations
@@ -13,22 +16,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.words import LETTERS_DIGITS, run_hashes, scan, shingles, slices
-from reviewlens.plans.common import materialize
+from reviewlens.llm.words import LETTERS_DIGITS, mix, run_hashes, scan, shingles, slices
 
 SEED_WORDS, NEIGHBOURS = 5, 10
+# How many words further than the nearest possible seed a stretch may end, so that edits at its end do no harm.
+SLACK = 14
 GAP_COST = 0.25
+# Stretches compared at a time.
+BLOCK = 1 << 15
 
 
-def seeds(docs: DataFrame, reach: int) -> DataFrame:
-    """``doc_id, key, at, nth, size, first``: sampled word runs with their first word and their rank in the text.
+def seeds(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, key, at, nth``: sampled word runs with their first word and their rank in the text.
 
-    Besides each seed of five words there is a long one, from the seed's first
-    word to the end of the next seed that makes it ``reach`` words or more.
-    ``first`` marks the first place of a run in its text.
+    ``version`` tells apart the texts of rows that repeat a ``doc_id``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -43,24 +48,90 @@ def seeds(docs: DataFrame, reach: int) -> DataFrame:
                 chosen[back:] |= lowest[:len(keys) - back] == keys[back:]
             at = np.flatnonzero(chosen & (counts[owner] > 0))
             doc = owner[at]
-            nth, place = np.arange(len(at)) - np.searchsorted(doc, doc), at - bounds[doc]
-            until = np.searchsorted(at, at + reach - SEED_WORDS)
-            whole = np.flatnonzero(np.concatenate((doc, [-1]))[until] == doc)
-            size = at[until[whole]] - at[whole] + SEED_WORDS
-            start = words.bounds[doc[whole]] + place[whole]
-            key = np.concatenate((keys[at], run_hashes(words, start, start + size)))
-            size = np.concatenate((np.full(len(at), SEED_WORDS), size))
-            doc, place, nth = (np.concatenate((v, v[whole])) for v in (doc, place, nth))
-            order = np.lexsort((place, key, doc))
-            first = np.ones(len(order), bool)
-            first[order[1:]] = (np.diff(doc[order]) != 0) | (key[order[1:]] != key[order[:-1]])
+            version = run_hashes(words, words.bounds[:-1], words.bounds[1:]).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(key.view(np.int64)),
-                 *(pa.array(v.astype(np.int32)) for v in (place, nth, size)), pa.array(first)],
-                names=["doc_id", "key", "at", "nth", "size", "first"])
+                [batch.column("doc_id").take(pa.array(doc)), pa.array(version[doc]), pa.array(keys[at].view(np.int64)),
+                 *(pa.array(v.astype(np.int32)) for v in (at - bounds[doc], np.arange(len(at)) - np.searchsorted(doc, doc)))],
+                names=["doc_id", "version", "key", "at", "nth"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, key long, at int, nth int, size int, first boolean")
+    return (docs.where("doc_id is not null").select("doc_id", "text")
+            .mapInArrow(run, f"doc_id {kind}, version int, key long, at int, nth int"))
+
+
+def pieces(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``data`` one after another, and their bounds."""
+    bounds = np.concatenate(([0], np.cumsum(size)))
+    return data[np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], size)], bounds
+
+
+def stretches(texts: DataFrame, reach: int) -> DataFrame:
+    """Stretches of ``reach`` words or slightly more between the seeds ``s`` of each text that other documents have too.
+
+    Returns ``ends, codes, doc_id, at, size, nth, near``: a hash of both end
+    seeds, two bytes for each seed from end to end, the place, and whether no
+    shorter stretch has the same first or the same last seed.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("s")
+            offsets = lists.offsets.to_numpy()
+            doc = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            at, nth, key = (lists.flatten().field(k).to_numpy() for k in range(3))
+            order = np.lexsort((at, doc))
+            at, nth, key = at[order].astype(np.int64), nth[order].astype(np.int64), key[order].view(np.uint64)
+            new = np.concatenate(([True], (np.diff(at) != 0) | (np.diff(doc) != 0)))[:len(at)]
+            doc, at, nth, key = doc[new], at[new], nth[new], key[new]
+            place = doc << 32 | at
+            low = np.searchsorted(place, place + reach - SEED_WORDS)
+            high = np.searchsorted(place, place + reach - SEED_WORDS + SLACK)
+            first = np.repeat(np.arange(len(at)), high - low)
+            last, _ = pieces(np.arange(len(at)), low, high - low)
+            # Of equal seeds that could end a stretch only the nearest does, or repeated words would make very many.
+            order = np.lexsort((place, key, doc))
+            before = np.full(len(at), -1)
+            same = (key[order[1:]] == key[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]])
+            before[order[1:][same]] = order[:-1][same]
+            keep = before[last] < low[first]
+            first, last = first[keep], last[keep]
+            near = (last == low[first]) | (first == np.searchsorted(place, place - reach + SEED_WORDS, "right")[last] - 1)
+            # Seeds that no other document has are missing here; a code of their own stands for each.
+            ranks = np.zeros(batch.num_rows, np.int64)
+            np.maximum.at(ranks, doc, nth + 1)
+            start = np.cumsum(ranks) - ranks
+            codes = mix(np.arange(ranks.sum()).astype(np.uint64) + mix(np.repeat(
+                batch.column("version").to_numpy().astype(np.uint64), ranks))).astype("<u2")
+            codes[start[doc] + nth] = key.astype("<u2")
+            inner, bounds = pieces(codes, start[doc[first]] + nth[first], nth[last] - nth[first] + 1)
+            ends = mix(key[first] + mix(key[last]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ends.view(np.int64)),
+                 pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(inner)]),
+                 batch.column("doc_id").take(pa.array(doc[first])),
+                 *(pa.array(v.astype(np.int32)) for v in (at[first], at[last] - at[first] + SEED_WORDS, nth[first])), pa.array(near)],
+                names=["ends", "codes", "doc_id", "at", "size", "nth", "near"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"ends long, codes binary, doc_id {kind}, at int, size int, nth int, near boolean")
+
+
+def equal_share(codes: pa.Array, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Share of seeds that stretches ``one`` and ``two`` have in common, in the same order."""
+    bounds = np.frombuffer(codes.buffers()[1], np.int32)[codes.offset:codes.offset + len(codes) + 1] // 2
+    data, size = np.frombuffer(codes.buffers()[2], "<u2").astype(np.int32), np.diff(bounds)
+    longer, out = np.maximum(size[one], size[two]), np.zeros(len(one))
+    for width in np.unique(longer):
+        now, steps = np.flatnonzero(longer == width), np.arange(width)[:, None]
+        a, b = one[now], two[now]
+        own = np.where(steps < size[a], data[bounds[a] + np.minimum(steps, size[a] - 1)], -1)
+        other = np.where(steps < size[b], data[bounds[b] + np.minimum(steps, size[b] - 1)], -2)
+        best = np.zeros((width + 1, len(now)), np.int8)
+        for i in range(width):
+            joined = best[:-1] + (other == own[i])
+            np.maximum(joined, best[1:], out=best[1:])
+            np.maximum.accumulate(best, axis=0, out=best)
+        out[now] = best[-1] / width
+    return out
 
 
 def best_chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
@@ -108,34 +179,26 @@ def best_chains(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def stretches(x: np.ndarray, y: np.ndarray, percent: int) -> list[tuple[int, int, float]]:
-    """Cut a chain into stretches that are alike: first and last match and matched share of each.
+def joined(parts: list[tuple], percent: int) -> list[tuple]:
+    """Join alike parts of a chain, ``start, end, other start, other end, alike``, where the whole is still alike.
 
-    What is less than ``percent`` per cent alike is cut at its longest gap and
-    each part is judged by itself, so a run without a gap is never lost.
+    Words between parts count as different. What is less than ``percent`` per
+    cent alike is cut at its longest gap and each side is judged by itself.
     """
-    gaps = np.maximum(np.diff(x), np.diff(y))
-    waiting, out = [(0, len(x) - 1)], []
+    waiting, out = [parts], []
     while waiting:
-        i, j = waiting.pop()
-        share = (j - i + 1) / max(x[j] - x[i] + 1, y[j] - y[i] + 1)
-        if 100 * share >= percent or i == j:
-            out.append((i, j, share))
+        now = waiting.pop()
+        a, b, c, d = now[0][0], now[-1][1], now[0][2], now[-1][3]
+        share = sum(p[4] * min(p[1] - p[0], p[3] - p[2]) for p in now) / max(b - a, d - c) if len(now) > 1 else now[0][4]
+        if len(now) == 1 or 100 * share >= percent:
+            out.append((a, b, c, d, share))
         else:
-            cut = i + int(gaps[i:j].argmax())
-            waiting += [(cut + 1, j), (i, cut)]
+            gaps = [max(q[0] - p[1], q[2] - p[3]) for p, q in zip(now, now[1:])]
+            cut = gaps.index(max(gaps)) + 1
+            waiting += [now[cut:], now[:cut]]
     return out
 
 
-def exact_runs(at: np.ndarray, other: np.ndarray, size: np.ndarray) -> list[tuple]:
-    """Join long seeds that continue each other in both texts: ``start, end, other start, other end, 1.0``."""
-    order = np.lexsort((at, at - other))
-    at, other, end = at[order], other[order], (at + size)[order]
-    first = np.flatnonzero(np.concatenate(([True], (np.diff(at - other) != 0) | (at[1:] > end[:-1]))))
-    end = end[np.concatenate((first[1:], [len(at)])) - 1]
-    return list(zip(at[first], end, other[first], other[first] + end - at[first], np.ones(len(first))))
-
-
 def fewest(passages: list[tuple]) -> list[tuple]:
     """The fewest passages that together hold every word of all, by start and end."""
     out, best, covered = [], None, -1
@@ -148,6 +211,82 @@ def fewest(passages: list[tuple]) -> list[tuple]:
     return out + [best] if best else out
 
 
+def alike_forest(rows: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links ``one, two, share`` that join all stretches with the same ends that are alike, directly or through others.
+
+    In each group one stretch at a time, reached ones first, is compared with all
+    that are not yet reached, for all groups at once. So the links are as many
+    as the stretches, and no pair is left out unless both are already joined.
+    """
+    ends, shared = rows.column("ends").to_numpy(), rows.column("other_at").is_valid().to_numpy(zero_copy_only=False)
+    doc = rows.column("doc_id").dictionary_encode().indices.to_numpy()
+    codes, count = rows.column("codes"), rows.num_rows
+    size = pc.binary_length(codes).to_numpy()
+    reached, done, now = np.zeros(count, bool), np.zeros(count, bool), np.arange(count)
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    while len(now):
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(ends[now]) != 0)))
+        sizes = np.diff(np.concatenate((starts, [len(now)])))
+        chosen = np.minimum.reduceat(now + count * ~reached[now], starts) % count
+        two = np.repeat(chosen, sizes)
+        # Seeds in common are no more than the shorter stretch has.
+        fits = (~reached[now] & (now != two) & ((doc[now] != doc[two]) | shared[two])
+                & (100 * np.minimum(size[now], size[two]) >= percent * np.maximum(size[now], size[two])))
+        one, two = now[fits], two[fits]
+        share = np.concatenate([np.zeros(0), *(equal_share(codes, one[k:k + BLOCK], two[k:k + BLOCK]) for k in range(0, len(one), BLOCK))])
+        alike = 100 * share >= percent
+        one, two, share = one[alike], two[alike], share[alike]
+        out.append((one, two, share))
+        # The first stretch of a tree is linked back, unless other documents hold it as it is.
+        begun, at = np.unique(two, return_index=True)
+        back = at[~reached[begun] & ~shared[begun]]
+        out.append((two[back], one[back], share[back]))
+        reached[one] = reached[chosen] = done[chosen] = True
+        left = np.repeat(np.logical_or.reduceat(~reached[now], starts), sizes)
+        now = now[left & ~done[now]]
+    return tuple(np.concatenate(v) for v in zip(*out))
+
+
+def links(held: DataFrame, percent: int) -> DataFrame:
+    """Pairs of alike stretches, from rows ordered by ``ends``.
+
+    A stretch that other documents hold too is linked with ``other``. One member of
+    each class (``first``) and every stretch that only one document holds are
+    compared with those of all other classes with the same ends.
+    """
+    names = ["doc_id", "at", "size", "nth", "other_id", "other_at", "other_size", "other_nth", "alike"]
+
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        rows = rows.append_column("alone", rows.column("other_at").is_null())
+        rows = rows.take(pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in ("ends", "alone", "doc_id", "at")]))
+        one, two, share = alike_forest(rows, percent)
+        one, two = rows.take(pa.array(one)), rows.take(pa.array(two))
+        # Within a document, the copy in another document stands for the stretch.
+        same = pc.equal(one.column("doc_id"), two.column("doc_id"))
+        other = [pc.if_else(same, two.column(o), two.column(c)) for c, o in zip(names[:4], names[4:8])]
+        return pa.RecordBatch.from_arrays([*(one.column(c) for c in names[:4]), *other, pa.array(share)], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            member = batch.filter(pc.and_(batch.column("near"), batch.column("other_at").is_valid()))
+            yield pa.RecordBatch.from_arrays([*(member.column(c) for c in names[:-1]), pa.array(np.ones(member.num_rows))], names=names)
+            alone = batch.filter(pc.or_(batch.column("first"), batch.column("other_at").is_null()))
+            if alone.num_rows:
+                ends = alone.column("ends").to_numpy()
+                if waiting and waiting[-1].column("ends")[0].as_py() != ends[-1] or not waiting:
+                    cut = int(np.searchsorted(ends, ends[-1]))
+                    yield compared(pa.concat_batches([*waiting, alone.slice(0, cut)]))
+                    waiting, alone = [], alone.slice(cut)
+                waiting.append(alone)
+        if waiting:
+            yield compared(pa.concat_batches(waiting))
+
+    kind = held.schema["doc_id"].dataType.simpleString()
+    return held.mapInArrow(run, f"doc_id {kind}, at int, size int, nth int, other_id {kind}, other_at int, other_size int, "
+                                "other_nth int, alike double").where("doc_id != other_id")
+
+
 def shared_passages(docs: DataFrame, least_words: int = 50, percent: int = 60) -> DataFrame:
     """Passages of ``docs(doc_id, text)`` that another document has too.
 
@@ -160,44 +299,60 @@ def shared_passages(docs: DataFrame, least_words: int = 50, percent: int = 60) -
     one changed word removes up to five word runs, so this is far below the
     share of equal words.
 
-    Each document is compared with the first and the last document (by id) that
-    hold a seed, not with all, so a passage that a third of the corpus repeats
-    costs two matches per document and seed. Long seeds have their own first
-    and last documents, so a passage is found even if each of its lines is
-    frequent elsewhere. Null and short texts share nothing.
+    Copies are not listed in all pairs: where many documents hold the same
+    stretch of some thirty words, each is linked with the first of them, and the
+    first with the last. Different versions of a stretch are linked so that all
+    that are alike are joined, directly or through others; none is left out for
+    being frequent. Versions that are not alike are all compared, so that work can
+    grow with the square of their number, but never with that of copies. Null and
+    short texts and rows without a ``doc_id`` share nothing.
     """
-    spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
     reach = least_words - 2 * (NEIGHBOURS - 1)
-    sampled = seeds(docs, reach)
-    ends = sampled.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    common = materialize(spark, sampled.join(ends, "key"), "common-seeds")
-    anchors = common.where("first and (doc_id = low or doc_id = high)").select(
-        "key", F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"), F.col("nth").alias("other_nth"))
-    pairs = (common.join(anchors, "key").where("doc_id != other_id").groupBy("doc_id", "other_id")
-             .agg(F.collect_list(F.struct("at", "nth", "other_at", "other_nth", "size")).alias("m"))
-             .where(F.exists("m", lambda x: x["size"] > SEED_WORDS) | (F.size("m") > 1)))
+    key, ends, equal = (Window.partitionBy(*c) for c in (["key"], ["ends"], ["ends", "codes"]))
+    elsewhere = lambda w: F.min("doc_id").over(w) != F.max("doc_id").over(w)
+    common = seeds(docs).withColumn("common", elsewhere(key)).where("common")
+    texts = common.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "nth", "key")).alias("s"))
+    place = F.struct("doc_id", "at", "size", "nth")
+    held = (stretches(texts, reach).repartition("ends").sortWithinPartitions("ends", "codes")
+            .withColumn("common", elsewhere(ends)).where("common")
+            .withColumn("low", F.min(place).over(equal)).withColumn("high", F.max(place).over(equal))
+            .withColumn("other", F.when(F.col("doc_id") != F.col("low.doc_id"), F.col("low"))
+                        .when(F.col("doc_id") != F.col("high.doc_id"), F.col("high")))
+            .select("ends", "codes", "doc_id", "at", "size", "nth", "near", (place == F.col("low")).alias("first"),
+                    F.col("other.doc_id").alias("other_id"), *(F.col(f"other.{c}").alias(f"other_{c}") for c in ("at", "size", "nth"))))
+    pairs = links(held, percent).groupBy("doc_id", "other_id").agg(
+        F.collect_list(F.struct("at", "size", "nth", "other_at", "other_size", "other_nth", "alike")).alias("m"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists, rows = batch.column("m"), []
             offsets = lists.offsets.to_numpy()
-            at, nth, other_at, other_nth, size = (lists.values.field(k).to_numpy().astype(np.int64) for k in range(5))
-            for k in range(batch.num_rows):
-                own = np.arange(offsets[k], offsets[k + 1])
-                if (at[own] + size[own]).max() - at[own].min() < reach:
-                    continue
-                long, own = own[size[own] > SEED_WORDS], own[size[own] == SEED_WORDS]
-                found = exact_runs(at[long], other_at[long], size[long]) if len(long) else []
-                for chain in best_chains(nth[own], other_nth[own]) if len(own) else []:
-                    if len(chain) == 1:
-                        continue
-                    a, b, i, j = (v[own][chain] for v in (at, other_at, nth, other_nth))
-                    if min(a[-1] - a[0], b[-1] - b[0]) + SEED_WORDS < reach:
-                        continue
-                    for s, e, share in stretches(i, j, percent):
-                        if min(a[e] - a[s], b[e] - b[s]) + SEED_WORDS >= reach:
-                            found.append((a[s], a[e] + SEED_WORDS, b[s], b[e] + SEED_WORDS, share))
+            at, size, nth, other_at, other_size, other_nth, alike = (lists.values.field(k).to_numpy() for k in range(7))
+            end, other_end = at + size, other_at + other_size
+            pair = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            order = np.lexsort((-size, other_nth, nth, pair))
+            longest = order[np.concatenate(([True], np.any([np.diff(v[order]) != 0 for v in (other_nth, nth, pair)], axis=0)))[:len(order)]]
+            bounds = np.searchsorted(pair[longest], np.arange(batch.num_rows + 1))
+            # Most pairs have nothing but links that overlap in both texts, in the same order: one passage.
+            before, after = longest[:-1], longest[1:]
+            follows = ((nth[after] > nth[before]) & (other_nth[after] > other_nth[before])
+                       & (at[after] <= end[before]) & (other_at[after] <= other_end[before]))
+            breaks = np.concatenate(([0, 0], np.cumsum(~follows)))
+            single = breaks[bounds[1:]] == breaks[bounds[:-1] + 1]
+            if len(longest):
+                start = bounds[:-1]
+                whole = (at[longest[start]], np.maximum.reduceat(end[longest], start), other_at[longest[start]],
+                         np.maximum.reduceat(other_end[longest], start), np.add.reduceat(alike[longest], start) / np.diff(bounds))
+                rows += zip(np.flatnonzero(single), *(v[single] for v in whole))
+            for k in np.flatnonzero(~single):
+                own, found = longest[bounds[k]:bounds[k + 1]], []
+                for chain in best_chains(nth[own].astype(np.int64), other_nth[own].astype(np.int64)):
+                    chain = own[chain]
+                    a, b, c, d = at[chain], np.maximum.accumulate(end[chain]), other_at[chain], np.maximum.accumulate(other_end[chain])
+                    cuts = np.flatnonzero((a[1:] > b[:-1]) | (c[1:] > d[:-1])) + 1
+                    parts = [(a[s], b[e - 1], c[s], d[e - 1], alike[chain[s:e]].mean()) for s, e in zip([0, *cuts], [*cuts, len(chain)])]
+                    found += joined(parts, percent)
                 rows += [(k, *passage) for passage in fewest(found)]
             k, *spans, share = zip(*rows) if rows else [()] * 6
             ids = [batch.column(c).take(pa.array(k, pa.int64())) for c in ("doc_id", "other_id")]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from reviewlens.llm.shared_passages import GAP_COST, best_chains, shared_passages
+from reviewlens.llm.shared_passages import GAP_COST, best_chains, equal_share, shared_passages
 
 
 def exhaustive(points):
@@ -91,3 +92,66 @@ def test_every_copy_of_a_passage_within_a_document_is_found(spark):
     found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     places = {i: {p for r in found if r.doc_id == i for p in range(r.start_word, r.end_word)} for i in (1, 2)}
     assert {*range(39, 101), *range(219, 281)} <= places[1] and set(range(329, 391)) <= places[2]
+
+
+def edited(rng, passage, count):
+    """The passage with ``count`` words replaced."""
+    out = list(passage)
+    for i in rng.sample(range(len(out)), count):
+        out[i] = f"new{rng.randrange(99_999)}"
+    return out
+
+
+def test_edited_passages_are_found_although_their_lines_are_frequent_elsewhere(spark):
+    """Sixty made-up pairs share 120 words with eight replaced; every line also stands alone in documents before and after."""
+    rng = random.Random(15)
+    some = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    rows = []
+    for n in range(60):
+        passage = some(120)
+        rows += [(10_000 + 2 * n, " ".join(some(40) + passage)), (10_001 + 2 * n, " ".join(edited(rng, passage, 8) + some(40)))]
+        for k in range(0, 120, 20):
+            rows += [(at + 6 * n + k // 20, " ".join(some(40) + passage[k:k + 20] + some(40))) for at in (0, 50_000)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert all(r.other_id == r.doc_id ^ 1 for r in found)
+    assert len({r.doc_id for r in found}) >= 0.95 * 120
+
+
+def test_versions_are_compared_with_all_others_not_only_the_first_and_the_last(spark):
+    """Ten made-up documents have the same start and end; only the two in the middle are alike in between."""
+    rng = random.Random(16)
+    some = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    rows, want = [], set()
+    for n in range(0, 300, 10):
+        start, middle, end = some(15), some(20), some(15)
+        for k in range(10):
+            between = middle if k == 4 else edited(rng, middle, 1) if k == 5 else some(20)
+            rows.append((n + k, " ".join(some(30) + start + between + end + some(30))))
+        want |= {(n + 4, n + 5), (n + 5, n + 4)}
+    found = {(r.doc_id, r.other_id) for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    assert len(found & want) >= 0.9 * len(want)
+
+
+def test_shares_of_equal_seeds_equal_a_plain_comparison():
+    rng = random.Random(17)
+    texts = [[rng.randrange(5) for _ in range(rng.randrange(2, 12))] for _ in range(40)]
+
+    def plain(a, b):
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + (x == y))
+        return best[-1][-1] / max(len(a), len(b))
+
+    one, two = np.divmod(np.arange(1600), 40)
+    codes = pa.array([np.array(t, "<u2").tobytes() for t in texts], pa.binary())
+    assert np.allclose(equal_share(codes, one, two), [plain(texts[i], texts[j]) for i, j in zip(one, two)])
+
+
+def test_repeated_and_empty_rows_share_nothing_with_themselves(spark):
+    """Rows that repeat a number are one document; rows without a number or a text are left out."""
+    rng = random.Random(18)
+    text, other = (" ".join(f"w{rng.randrange(50_000)}" for _ in range(80)) for _ in range(2))
+    rows = [(1, text), (1, text), (1, other), (2, f"and {text}"), (None, text), (4, None), (5, ""), (6, "x " * 3000)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.other_id, r.start_word - r.other_start, r.alike) for r in found) == [(1, 2, -1, 1.0), (2, 1, 1, 1.0)]
